@@ -189,7 +189,7 @@ def typed_records(records: DataFrame, contract: TableContract) -> DataFrame:
     """Convert the ``fields`` of checked records to the contract's schema (by position)."""
     columns = []
     for i, f in enumerate(contract.schema.fields):
-        value = F.element_at("fields", i + 1)
+        value = F.try_element_at("fields", F.lit(i + 1))
         code = type_code(f.dataType)
         if code == "double":
             value = F.regexp_replace(value, r"^\s+|\s+$", "").try_cast("double")
