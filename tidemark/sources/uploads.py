@@ -46,8 +46,10 @@ from pyspark.sql.types import (
 
 from tidemark.contracts import TableContract
 
-# Comma that has an even number of double quotes after it, i.e. one outside quotes.
-FIELD_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# One field, read left to right: runs of text without commas or quotes, quoted
+# stretches that may hold commas, and a quote left open up to the end of the line.
+# Each field starts at the beginning of the line or after a comma.
+FIELD = r'(?:^|,)((?:[^,"]++|"[^"]*+"|"[^"]*+$)*+)'
 INT_TEXT = r"^[+-]?[0-9]+$"
 DOUBLE_TEXT = r"^\s*(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|[+-]?Inf|[+-]?Infinity)\s*$"
 
@@ -95,8 +97,12 @@ def header_names(line: Column) -> Column:
 
 
 def raw_fields(line: Column) -> Column:
-    """Fields of a record line as written, split on commas outside double quotes."""
-    return F.split(_without_cr(line), FIELD_SEPARATOR, -1)
+    """Fields of a record line as written, split on commas outside double quotes.
+
+    A double quote opens or closes a quoted stretch wherever it stands, as a
+    reader walking the line from the left sees it.
+    """
+    return F.regexp_extract_all(_without_cr(line), F.lit(FIELD), 1)
 
 
 def field_value(field: Column, unescape: bool = False) -> Column:
