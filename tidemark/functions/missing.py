@@ -15,10 +15,15 @@ from pyspark.sql.types import DataType, StringType
 
 
 def is_missing(column: str, data_type: DataType) -> Column:
-    """Boolean column: true where ``column`` is missing (never null itself)."""
+    """Boolean column: true where ``column`` is missing (never null itself).
+
+    For a null value the OR is ``true OR null``, which is true, so the test
+    needs no coalesce and stays a plain ``IsNull OR EqualTo`` that Parquet
+    scans can push down.
+    """
     c = F.col(column)
     if isinstance(data_type, StringType):
-        return c.isNull() | (F.coalesce(c, F.lit("")) == F.lit(""))
+        return c.isNull() | (c == F.lit(""))
     return c.isNull()
 
 
