@@ -143,19 +143,21 @@ def profile_record(df: DataFrame, dataset: str, key: Sequence[str], required: Se
 
 
 def _null_safe_key(key: Sequence[str]) -> Column:
-    """The key as a struct whose hash tells apart where its null parts are."""
-    parts = []
-    for i, c in enumerate(key):
-        parts += [F.col(c).alias(f"v{i}"), F.col(c).isNull().alias(f"null{i}")]
-    return F.struct(*parts)
+    """A 64-bit hash of the key that tells apart where its null parts are.
+
+    Hashing the parts and their null flags once, as a long, is cheaper for
+    the sketch than hashing a struct, and two distinct keys collide only with
+    probability about n^2 / 2^64.
+    """
+    return F.xxhash64(*[F.col(c) for c in key], *[F.col(c).isNull() for c in key])
 
 
 def key_cardinality_estimate(df: DataFrame, key: Sequence[str], relative_sd: float = 0.01) -> DataFrame:
     """One row: exact ``rows`` and an estimated ``distinct_keys`` (HyperLogLog++).
 
-    The key is hashed as one struct that carries a null flag beside each part:
-    Spark's hash skips null fields, so without the flags ``(null, 1)`` and
-    ``(1, null)`` would be one value.  A key with null parts is one value like
+    The key is hashed together with a null flag for each part: Spark's hash
+    skips null values, so without the flags ``(null, 1)`` and ``(1, null)``
+    would be one value.  A key with null parts is one value like
     any other.  The estimate needs no shuffle of the keys, only of fixed-size
     sketches, which makes it the cheap way to size a table's key space at scale.
     It says nothing about which keys repeat.

@@ -2,21 +2,30 @@
 
 Each table is one read-to-write job with no shuffle: the header is checked,
 every record is parsed strictly against the contract's schema, and the landing
-table is replaced as a whole.  The catalog job processes tables in catalog
+table is replaced as a whole.  The catalog job replaces tables in catalog
 order and stops at the first failure; tables landed before it stay replaced.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.contracts import TableContract
 from tidemark.sources.csv_files import check_header, exact_header_names, read_csv_strict
 from tidemark.sources.locations import Location
-from tidemark.sources.parquet import read_snapshot, write_snapshot
+from tidemark.sources.parquet import read_snapshot, verify_parse, write_snapshot
+
+
+def _parse_checked(spark: SparkSession, contract: TableContract, source: str) -> DataFrame:
+    """Check the header of ``source`` and return its strict, lazy typed scan."""
+    check_header(spark, source, contract.schema, contract.csv_options)
+    return read_csv_strict(spark, source, contract.schema, contract.csv_options)
 
 
 def ingest_table(
@@ -28,13 +37,21 @@ def ingest_table(
     Spark error for a malformed record.  With ``guard`` the input is parsed in
     full before the old table is replaced, so a bad upload leaves it intact.
     """
-    check_header(spark, source, contract.schema, contract.csv_options)
-    df = read_csv_strict(spark, source, contract.schema, contract.csv_options)
+    df = _parse_checked(spark, contract, source)
     with exact_header_names(spark):
         write_snapshot(df, target, guard=guard)
     return target
 
 
+def _validate(spark: SparkSession, contract: TableContract, source: str) -> BaseException | None:
+    """Header check and full strict parse of one table, writing nothing; the error, if any."""
+    try:
+        verify_parse(_parse_checked(spark, contract, source))
+    except (ValueError, PySparkException, Py4JError) as error:
+        return error
+    return None
+
+
 def ingest_catalog(
     spark: SparkSession,
     catalog: Mapping[str, TableContract],
@@ -42,19 +59,38 @@ def ingest_catalog(
     landing: Location,
     guard: bool = True,
     log: Callable[[str], None] = print,
+    parallelism: int = 6,
 ) -> list[tuple[str, str]]:
     """Land every table of ``catalog`` from ``<raw>/<file name>`` to ``<landing>/<table>``.
 
-    Returns (table, landing path) for each landed table.  The first failing
-    table stops the job with its error.
+    Returns (table, landing path) for each landed table.  Tables are replaced
+    in catalog order and the first failing table stops the job with its error;
+    tables before it stay replaced and tables after it are not touched.
+
+    With ``guard``, every table's header check and full parse run first and
+    concurrently, as independent Spark jobs that write nothing, so small
+    tables do not wait for large ones; then tables are written one by one in
+    order up to the first that failed.  The outcome is the same as checking and
+    writing each table in turn.
     """
     raw.connect(spark)
     landing.connect(spark)
+    contracts = list(catalog.values())
+    errors: list[BaseException | None] = [None] * len(contracts)
+    if guard:
+        with exact_header_names(spark), ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(contracts)))) as pool:
+            errors = list(pool.map(lambda c: _validate(spark, c, raw.path(c.file_name)), contracts))
     landed = []
-    for contract in catalog.values():
+    for contract, error in zip(contracts, errors):
+        if error is not None:
+            raise error
         source = raw.path(contract.file_name)
         target = landing.table(contract.name)
-        ingest_table(spark, contract, source, target, guard=guard)
+        if guard:
+            with exact_header_names(spark):
+                write_snapshot(read_csv_strict(spark, source, contract.schema, contract.csv_options), target)
+        else:
+            ingest_table(spark, contract, source, target, guard=False)
         log(f"landed {contract.name}: {source} -> {target}")
         landed.append((contract.name, target))
     return landed
