@@ -9,6 +9,7 @@ by the catalog.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,24 +53,16 @@ def upload_header_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upload_load_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """file_name, verdict (loaded, bad_header or malformed), rows landed.
 
-    Each loaded file's records are written as Parquet, one landing table per
-    catalog table with the file name kept; rows are counted from what landed.
+    Every catalog table is landed as Parquet from its files that load (see
+    ``land_uploads``); a loaded file lands each of its records, so its row
+    count is its record count, and any other file lands nothing.
     """
-    workdir = scratch(spark, "upload-loads")
-    checked = stage_checked_lines(spark, check_lines(spark, read_lines(spark, tables_dir)), workdir)
-    verdicts = uploads.file_verdicts(checked)
-    landed_counts = []
-    for contract in CATALOG.values():
-        target = workdir.table(contract.name)
-        write_snapshot(uploads.loaded_records(checked, verdicts, contract), target)
-        landed_counts.append(read_snapshot(spark, target).groupBy("file_name").agg(F.count(F.lit(1)).alias("landed")))
-    landed = landed_counts[0]
-    for part in landed_counts[1:]:
-        landed = landed.unionByName(part)
-    return verdicts.join(landed, "file_name", "left").select(
+    landing = scratch(spark, "upload-loads")
+    verdicts = land_uploads(spark, read_lines(spark, tables_dir), landing, log=None)
+    return verdicts.select(
         "file_name",
         "verdict",
-        F.when(F.col("verdict") == "loaded", F.coalesce("landed", F.lit(0))).otherwise(0).cast("bigint").alias("rows"),
+        F.when(F.col("verdict") == "loaded", F.col("records")).otherwise(0).cast("bigint").alias("rows"),
     )
 
 
@@ -138,22 +131,18 @@ def reload_in_order(
 
     A file that fails its header or holds a malformed record is reported and
     leaves the table as it was.  Every file is parsed in full by one verdict
-    job before anything is replaced; since each load replaces the whole table,
-    only the last file that loads needs to be written.  Returns that file's
-    name, or None when no file loaded (the table is then untouched).
+    job before anything is replaced.  Since each load replaces the whole
+    table, the outcome is the last file in name order that loads, found by a
+    distributed ``max``; only that file is written.  Returns its name, or None
+    when no file loaded (the table is then untouched).
     """
-    verdicts = (
-        uploads.file_verdicts(annotated.where(F.col("dataset") == contract.name))
-        .select("file_name", "verdict", "malformed_records")
-        .orderBy("file_name")
-        .collect()
-    )
-    last_loaded = None
-    for v in verdicts:
-        if v.verdict == "loaded":
-            last_loaded = v.file_name
-        else:
-            log(f"not loaded {v.file_name}: {v.verdict} ({v.malformed_records} malformed records)")
+    staged = scratch(spark, "reload-verdicts").path("verdicts")
+    uploads.file_verdicts(annotated.where(F.col("dataset") == contract.name)).write.parquet(staged)
+    verdicts = read_snapshot(spark, staged)
+    failed = verdicts.where(F.col("verdict") != "loaded").orderBy("file_name")
+    for v in failed.select("file_name", "verdict", "malformed_records").toLocalIterator():
+        log(f"not loaded {v.file_name}: {v.verdict} ({v.malformed_records} malformed records)")
+    last_loaded = verdicts.where(F.col("verdict") == "loaded").agg(F.max("file_name")).first()[0]
     if last_loaded is not None:
         records = annotated.where(
             F.col("is_record") & (F.col("dataset") == contract.name) & (F.col("file_name") == last_loaded)
@@ -185,22 +174,35 @@ def land_uploads(
     lines: DataFrame,
     landing: Location,
     catalog: Mapping[str, TableContract] = CATALOG,
-    log: Callable[[str], None] = print,
+    log: Callable[[str], None] | None = print,
+    workdir: Location | None = None,
+    parallelism: int = 6,
 ) -> DataFrame:
     """Land every catalog table from the uploads that load; returns per-file verdicts.
 
-    Each landing table is replaced by the union of its loaded files; a table
-    with no loaded file is landed empty rather than left absent.
+    Verdicts: file_name, catalog_file, dataset, header_ok, records,
+    malformed_records, verdict.  Each landing table is replaced by the union
+    of its loaded files; a table with no loaded file is landed empty rather
+    than left absent.  Checked lines and verdicts are written once to
+    ``workdir`` (by default a fresh folder under the checkpoint directory), so
+    the tables, written concurrently, read them instead of re-parsing the
+    uploads.
     """
-    workdir = landing.child("_uploads")
+    workdir = workdir or scratch(spark, "land-uploads")
+    landing.connect(spark)
     checked = stage_checked_lines(spark, check_lines(spark, lines, catalog), workdir)
-    verdicts = uploads.file_verdicts(checked)
-    verdicts.write.mode("overwrite").parquet(workdir.path("verdicts"))
+    uploads.file_verdicts(checked).write.mode("overwrite").parquet(workdir.path("verdicts"))
     verdicts = read_snapshot(spark, workdir.path("verdicts"))
-    for contract in catalog.values():
+
+    def land(contract: TableContract) -> None:
         target = landing.table(contract.name)
         write_snapshot(uploads.loaded_records(checked, verdicts, contract).drop("file_name"), target)
-        log(f"landed {contract.name} -> {target}")
+        if log is not None:
+            log(f"landed {contract.name} -> {target}")
+
+    contracts = list(catalog.values())
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(contracts)))) as pool:
+        list(pool.map(land, contracts))
     return verdicts
 
 
