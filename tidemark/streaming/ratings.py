@@ -90,11 +90,16 @@ def profile_stream(
 
     Two streaming queries share the source, each with its own checkpoint.  The
     per-key counts live in the RocksDB state store, which keeps them on local
-    disk per state partition rather than in executor memory.  Micro-batch
+    disk per state partition rather than in executor memory, and commits
+    only each batch's changes to the checkpoint.  The number of state
+    partitions is ``spark.sql.shuffle.partitions`` when the state is first
+    created and stays fixed for that checkpoint.  Micro-batch
     outputs are written under their batch id, so a batch replayed after a
     failure overwrites its own output instead of adding to it.
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+    # Commit only each batch's changes to the checkpoint, not a full snapshot per batch.
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     stream = read_stream(spark, source, schema, files_per_batch)
     totals = stream.agg(
         F.count(F.lit(1)).alias("rows"),
