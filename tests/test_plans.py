@@ -9,6 +9,7 @@ import pytest
 
 from tidemark.contracts import CATALOG
 from tidemark.operators import quality
+from tidemark.operators.joins import keep_rows_of
 from tidemark.plans import catalog_queries, upload_queries
 from tidemark.sources.csv_files import read_csv_strict
 
@@ -87,3 +88,25 @@ def test_no_python_in_plans(spark, small_dir, query):
 
 def test_tables_dir_exists(small_dir):
     assert os.path.exists(os.path.join(small_dir, "ratings.parquet"))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [upload_queries.malformed_upload_lines, upload_queries.loaded_rating_records, upload_queries.quoted_title_dialects],
+    ids=lambda q: q.__name__,
+)
+def test_upload_lines_are_never_shuffled_by_file(spark, small_dir, query):
+    plan = plan_of(query(spark, small_dir))
+    assert "Exchange hashpartitioning" not in plan
+    assert re.search(r"BroadcastHashJoin \[[^\]]*\], \[[^\]]*\], LeftSemi", plan), plan
+
+
+def test_keep_rows_of_falls_back_to_a_shuffle_join_beyond_the_bound(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a"), (4, None)], "id bigint, file_name string")
+    keys = spark.createDataFrame([("a",), ("c",)], "file_name string")
+    broadcast = keep_rows_of(rows, keys, "file_name")
+    shuffled = keep_rows_of(rows, keys, "file_name", max_broadcast_rows=0)
+    assert "BroadcastExchange" in plan_of(broadcast)
+    assert "BroadcastExchange" not in plan_of(shuffled)
+    assert sorted(broadcast.collect()) == sorted(shuffled.collect()) == [(1, "a"), (3, "a")]
+    assert broadcast.columns == ["id", "file_name"]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tidemark.contracts import CATALOG, TableContract
+from tidemark.operators.joins import keep_rows_of
 from tidemark.plans.report import quality_report
 from tidemark.scratch import scratch
 from tidemark.sources import uploads
@@ -45,6 +46,21 @@ def stage_checked_lines(spark: SparkSession, annotated: DataFrame, workdir: Loca
     return read_snapshot(spark, path)
 
 
+def _staged(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write a small intermediate table under the checkpoint directory and read it back."""
+    path = scratch(spark, purpose).path("table")
+    df.write.parquet(path)
+    return read_snapshot(spark, path)
+
+
+def _good_header_files(spark: SparkSession, checked: DataFrame) -> DataFrame:
+    """file_name of every upload whose header passes, written once (one row per file).
+
+    Only line 1 of each file is examined, a filter Parquet scans receive.
+    """
+    return _staged(spark, checked.where(F.col("is_header") & F.col("header_ok")).select("file_name"), "good-headers")
+
+
 def upload_header_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """file_name, expected, found, ok for every uploaded catalog file."""
     return uploads.header_checks(check_lines(spark, read_lines(spark, tables_dir)))
@@ -67,20 +83,25 @@ def upload_load_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def malformed_upload_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """line_id, file_name, line_no of every malformed record in a file whose header passes."""
+    """line_id, file_name, line_no of every malformed record in a file whose header passes.
+
+    Records are judged where they are read; only the malformed ones meet the
+    per-file header table, which is broadcast when it is small enough.
+    """
     checked = check_lines(spark, read_lines(spark, tables_dir))
-    good_headers = checked.where(F.col("is_header") & F.col("header_ok")).select("file_name")
-    return (
-        checked.where(F.col("is_record") & F.col("malformed"))
-        .join(good_headers, "file_name", "left_semi")
-        .select("line_id", "file_name", "line_no")
-    )
+    good_headers = _good_header_files(spark, checked)
+    malformed = checked.where(F.col("is_record") & F.col("malformed")).select("line_id", "file_name", "line_no")
+    return keep_rows_of(malformed, good_headers, "file_name")
 
 
 def loaded_rating_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """file_name and typed rating columns of every record of a rating upload that loads."""
+    """file_name and typed rating columns of every record of a rating upload that loads.
+
+    Per-file verdicts are written first; the rating records then keep the
+    files that loaded through a broadcast of that small table.
+    """
     checked = check_lines(spark, read_lines(spark, tables_dir))
-    verdicts = uploads.file_verdicts(checked)
+    verdicts = _staged(spark, uploads.file_verdicts(checked), "rating-verdicts")
     return uploads.loaded_records(checked, verdicts, CATALOG["ratings"])
 
 
@@ -106,17 +127,14 @@ def quoted_title_dialects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     movies = CATALOG["movies"]
     checked = check_lines(spark, read_lines(spark, tables_dir))
-    good_headers = checked.where(F.col("is_header") & F.col("header_ok")).select("file_name")
+    good_headers = _good_header_files(spark, checked)
     title_at = movies.columns.index("title") + 1
     raw_title = F.try_element_at(uploads.raw_fields(F.col("line")), F.lit(title_at))
-    return (
-        checked.where(F.col("is_record") & (F.col("dataset") == movies.name) & F.col("line").contains('"'))
-        .join(good_headers, "file_name", "left_semi")
-        .select(
-            "line_id",
-            F.when(~F.col("malformed"), F.try_element_at("fields", F.lit(title_at))).alias("default_title"),
-            uploads.field_value(raw_title, unescape=True).alias("escaped_title"),
-        )
+    quoted = checked.where(F.col("is_record") & (F.col("dataset") == movies.name) & F.col("line").contains('"'))
+    return keep_rows_of(quoted, good_headers, "file_name").select(
+        "line_id",
+        F.when(~F.col("malformed"), F.try_element_at("fields", F.lit(title_at))).alias("default_title"),
+        uploads.field_value(raw_title, unescape=True).alias("escaped_title"),
     )
 
 

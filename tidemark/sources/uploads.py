@@ -45,6 +45,7 @@ from pyspark.sql.types import (
 )
 
 from tidemark.contracts import TableContract
+from tidemark.operators.joins import keep_rows_of
 
 # One field, read left to right: runs of text without commas or quotes, quoted
 # stretches that may hold commas, and a quote left open up to the end of the line.
@@ -206,9 +207,12 @@ def typed_records(records: DataFrame, contract: TableContract) -> DataFrame:
 
 
 def loaded_records(annotated: DataFrame, verdicts: DataFrame, contract: TableContract) -> DataFrame:
-    """Typed records of the files of ``contract``'s table whose verdict is ``loaded``."""
+    """Typed records of the files of ``contract``'s table whose verdict is ``loaded``.
+
+    ``verdicts`` should be a written table: its loaded files are counted and
+    broadcast when few enough (see ``keep_rows_of``), so records are not
+    shuffled by file.
+    """
     loaded = verdicts.where((F.col("verdict") == "loaded") & (F.col("dataset") == contract.name)).select("file_name")
-    records = annotated.where(F.col("is_record") & (F.col("dataset") == contract.name)).join(
-        loaded, "file_name", "left_semi"
-    )
-    return typed_records(records, contract)
+    records = annotated.where(F.col("is_record") & (F.col("dataset") == contract.name))
+    return typed_records(keep_rows_of(records, loaded, "file_name"), contract)
