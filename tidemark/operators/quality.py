@@ -2,8 +2,9 @@
 
 Every function is lazy and returns a DataFrame, so measures can be unioned or
 written without reaching the driver.  The profile is a two-level aggregate:
-the inner level groups by the key and carries the group size and one missing
-count per required column, the outer level sums them and counts groups of more
+the inner level groups by the key and carries the group size and the missing
+counts of required columns outside the key, the outer level sums them, derives
+the missing counts of key columns from the groups, and counts groups of more
 than one row.  One scan and one keyed exchange give every measure at once, and
 map-side partial aggregation collapses hot keys (nulls, a heavily repeated
 value) before the shuffle, so a key holding a large share of the rows never
@@ -75,26 +76,37 @@ def duplicate_key_count(df: DataFrame, key: Sequence[str]) -> DataFrame:
 def profile_totals(df: DataFrame, key: Sequence[str], required: Sequence[str]) -> DataFrame:
     """One row: ``rows``, ``duplicate_keys`` and ``_missing_<i>`` per required column.
 
-    Reads the table once.  With no key a single global aggregate is used and
-    ``duplicate_keys`` is 0; grouping by nothing would call the whole table one
-    duplicated key.
+    Reads the table once.  The inner aggregate groups by the key; only the
+    group size and the missing counts of required columns outside the key
+    travel through the shuffle.  A required key column needs no count of its
+    own: null (or empty) key parts group together, so its missing count is
+    the total size of the groups whose part is missing.  With no key a single
+    global aggregate is used and ``duplicate_keys`` is 0; grouping by nothing
+    would call the whole table one duplicated key.
     """
-    flags = [F.count_if(missing_flag(df, c)).alias(_missing_alias(i)) for i, c in enumerate(required)]
     if not key:
         return df.agg(
             F.count(F.lit(1)).alias(_ROWS),
             F.lit(0).cast("bigint").alias("duplicate_keys"),
-            *flags,
+            *[F.count_if(missing_flag(df, c)).alias(_missing_alias(i)) for i, c in enumerate(required)],
         )
-    per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias(_GROUP_SIZE), *flags)
+    outside = [(i, c) for i, c in enumerate(required) if c not in key]
+    per_key = df.groupBy(*key).agg(
+        F.count(F.lit(1)).alias(_GROUP_SIZE),
+        *[F.count_if(missing_flag(df, c)).alias(_missing_alias(i)) for i, c in outside],
+    )
     zero = F.lit(0).cast("bigint")
+    measures = []
+    for i, c in enumerate(required):
+        if c in key:
+            total = F.sum(F.when(missing_flag(df, c), F.col(_GROUP_SIZE)).otherwise(zero))
+        else:
+            total = F.sum(_missing_alias(i))
+        measures.append(F.coalesce(total, zero).cast("bigint").alias(_missing_alias(i)))
     return per_key.agg(
         F.coalesce(F.sum(_GROUP_SIZE), zero).cast("bigint").alias(_ROWS),
         F.coalesce(F.count_if(F.col(_GROUP_SIZE) > 1), zero).cast("bigint").alias("duplicate_keys"),
-        *[
-            F.coalesce(F.sum(_missing_alias(i)), zero).cast("bigint").alias(_missing_alias(i))
-            for i in range(len(required))
-        ],
+        *measures,
     )
 
 
