@@ -66,6 +66,32 @@ def upload_header_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uploads.header_checks(check_lines(spark, read_lines(spark, tables_dir)))
 
 
+UPLOAD_HEADER_CHECKS_SQL = r"""
+WITH catalog(catalog_file, expected) AS (
+  VALUES ('movie.csv', 'movieId,title,genres'),
+         ('rating.csv', 'userId,movieId,rating,timestamp'),
+         ('tag.csv', 'userId,movieId,tag,timestamp'),
+         ('link.csv', 'movieId,imdbId,tmdbId'),
+         ('genome_scores.csv', 'movieId,tagId,relevance'),
+         ('genome_tags.csv', 'tagId,tag')),
+headers AS (
+  SELECT file_name,
+         regexp_extract(file_name, '[^/]*$') AS catalog_file,
+         regexp_replace(line, '\r$', '') AS text
+  FROM raw_lines WHERE line_no = 1),
+names AS (
+  SELECT file_name, catalog_file,
+         list_transform(
+           string_split(CASE WHEN starts_with(text, chr(65279)) THEN substr(text, 2) ELSE text END, ','),
+           lambda n: CASE WHEN length(n) >= 2 AND starts_with(n, '"') AND ends_with(n, '"')
+                     THEN substr(n, 2, length(n) - 2) ELSE n END) AS found_names
+  FROM headers)
+SELECT file_name, expected, array_to_string(found_names, ',') AS found,
+       found_names = string_split(expected, ',') AS ok
+FROM names JOIN catalog USING (catalog_file)
+"""
+
+
 def upload_load_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """file_name, verdict (loaded, bad_header or malformed), rows landed.
 
