@@ -61,7 +61,7 @@ def strip_cr(line: str) -> str:
 
 def header_of(line: str) -> list[str]:
     text = strip_cr(line)
-    if text.startswith("﻿"):
+    if text.startswith("\ufeff"):
         text = text[1:]
     names = text.split(",")
     return [n[1:-1] if len(n) >= 2 and n[0] == '"' and n[-1] == '"' else n for n in names]

@@ -88,12 +88,12 @@ def catalog_file_of(file_name: Column) -> Column:
 
 
 def _without_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r$", "")
 
 
 def header_names(line: Column) -> Column:
     """Names of a header line: CR and byte-order mark dropped, split on commas, outer quotes removed."""
-    text = F.regexp_replace(_without_cr(line), "^﻿", "")
+    text = F.regexp_replace(_without_cr(line), r"^\x{FEFF}", "")
     return F.transform(F.split(text, ",", -1), lambda n: F.regexp_replace(n, '^"(.*)"$', "$1"))
 
 
