@@ -7,7 +7,6 @@ and round-trip copies are written under the session's checkpoint directory.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.contracts import WIDE_CATALOG
 from tidemark.plans.catalog_queries import read_table, tables_at
@@ -131,13 +130,3 @@ def genome_tags_location_roundtrip(spark: SparkSession, tables_dir: str) -> Data
 GENOME_TAGS_ROUNDTRIP_SQL = """
 SELECT tagId, tag FROM genome_tags
 """
-
-
-def report_of(spark: SparkSession, report_path: str) -> DataFrame:
-    """An existing report, read back with its declared schema."""
-    return read_report(spark, report_path).select("dataset", "duplicate_keys", "error", "nulls", "rows")
-
-
-def flag_errors(report: DataFrame) -> DataFrame:
-    """The report with ``error`` replaced by a flag, for comparisons where error text varies."""
-    return report.withColumn("error", F.col("error").isNotNull())
