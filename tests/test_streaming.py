@@ -71,3 +71,18 @@ def test_running_profile_of_catalog_ratings(spark, small_dir, area):
     profile_stream(spark, source + "/*", ratings.schema, RATINGS.key, RATINGS.required, state, files_per_batch=2)
     running = rows_of(current_profile(spark, "ratings", RATINGS.key, RATINGS.required, state))
     assert running == rows_of(profile_by_column(ratings, "ratings", RATINGS.key, RATINGS.required))
+
+
+def test_state_partitions_are_kept_across_restarts_and_session_is_restored(spark, area):
+    source, state = area.path("source"), area.child("state")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    _arrive(spark, FIRST, source + "/a1", 2)
+    profile_stream(spark, source + "/*", SCHEMA, RATINGS.key, RATINGS.required, state, state_partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    _arrive(spark, SECOND, source + "/a2", 2)
+    # The restart asks for no particular count; the state keeps the three partitions it was created with.
+    profile_stream(spark, source + "/*", SCHEMA, RATINGS.key, RATINGS.required, state)
+    running = rows_of(current_profile(spark, "ratings", RATINGS.key, RATINGS.required, state))
+    whole = spark.createDataFrame(FIRST + SECOND, SCHEMA)
+    assert running == rows_of(profile_by_column(whole, "ratings", RATINGS.key, RATINGS.required))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before

@@ -17,7 +17,8 @@ progress in a checkpoint folder, so a stopped job restarts where it stopped:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +78,26 @@ def _repeated_keys_sink(path: str, key: Sequence[str]):
     return write
 
 
+@contextmanager
+def _stream_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Session settings in force while streaming queries start, restored afterwards.
+
+    A query copies the session's settings when it starts and records the ones
+    that shape its state in its checkpoint, so they need not stay set.
+    """
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def profile_stream(
     spark: SparkSession,
     source: str,
@@ -85,41 +106,48 @@ def profile_stream(
     required: Sequence[str],
     state: Location,
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Bring the running profile kept under ``state`` up to date with ``source``.
 
     Two streaming queries share the source, each with its own checkpoint.  The
     per-key counts live in the RocksDB state store, which keeps them on local
     disk per state partition rather than in executor memory, and commits
-    only each batch's changes to the checkpoint.  The number of state
-    partitions is ``spark.sql.shuffle.partitions`` when the state is first
-    created and stays fixed for that checkpoint.  Micro-batch
-    outputs are written under their batch id, so a batch replayed after a
-    failure overwrites its own output instead of adding to it.
+    only each batch's changes to the checkpoint.  ``state_partitions`` (by
+    default the session's ``spark.sql.shuffle.partitions``) is the number of
+    state partitions; it is fixed when the state is first created and kept
+    by later runs, so size it for the key space the stream will reach.
+    Micro-batch outputs are written under their batch id, so a batch replayed
+    after a failure overwrites its own output instead of adding to it.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
-    # Commit only each batch's changes to the checkpoint, not a full snapshot per batch.
-    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+        # Commit only each batch's changes to the checkpoint, not a full snapshot per batch.
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     stream = read_stream(spark, source, schema, files_per_batch)
     totals = stream.agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(is_missing(c, schema[c].dataType)).alias(f"_missing_{i}") for i, c in enumerate(required)],
     )
-    totals_query = (
-        totals.writeStream.outputMode("complete")
-        .option("checkpointLocation", state.path("checkpoints", "totals"))
-        .foreachBatch(_totals_sink(state.path("totals")))
-        .trigger(availableNow=True)
-        .start()
-    )
     counts = stream.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-    keys_query = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", state.path("checkpoints", "key_counts"))
-        .foreachBatch(_repeated_keys_sink(state.path("repeated_keys"), key))
-        .trigger(availableNow=True)
-        .start()
-    )
+    with _stream_settings(spark, settings):
+        totals_query = (
+            totals.writeStream.outputMode("complete")
+            .option("checkpointLocation", state.path("checkpoints", "totals"))
+            .foreachBatch(_totals_sink(state.path("totals")))
+            .trigger(availableNow=True)
+            .start()
+        )
+        keys_query = (
+            counts.writeStream.outputMode("update")
+            .option("checkpointLocation", state.path("checkpoints", "key_counts"))
+            .foreachBatch(_repeated_keys_sink(state.path("repeated_keys"), key))
+            .trigger(availableNow=True)
+            .start()
+        )
     totals_query.awaitTermination()
     keys_query.awaitTermination()
 
