@@ -110,3 +110,16 @@ def test_keep_rows_of_falls_back_to_a_shuffle_join_beyond_the_bound(spark):
     assert "BroadcastExchange" not in plan_of(shuffled)
     assert sorted(broadcast.collect()) == sorted(shuffled.collect()) == [(1, "a"), (3, "a")]
     assert broadcast.columns == ["id", "file_name"]
+
+
+def test_orphan_check_never_shuffles_child_rows_by_id(spark, small_dir):
+    ratings = catalog_queries.read_table(spark, small_dir, "ratings")
+    movies = catalog_queries.read_table(spark, small_dir, "movies")
+    broadcast = plan_of(quality.orphan_references(ratings, "movieId", movies, "movieId"))
+    # Small parent: the child's rows meet broadcast ids where they are read.
+    assert re.search(r"BroadcastHashJoin \[[^\]]*\], \[[^\]]*\], LeftAnti", broadcast)
+    child_scan = [line for line in broadcast.splitlines() if "FileScan parquet" in line and "ratings" in line][0]
+    assert "ReadSchema: struct<movieId:bigint>" in child_scan
+    # Large parent: both sides are written tables of distinct ids; no child scan remains in the join.
+    shuffled = plan_of(quality.orphan_references(ratings, "movieId", movies, "movieId", max_broadcast_rows=0))
+    assert "LeftAnti" in shuffled and "FileScan parquet" not in shuffled

@@ -140,3 +140,23 @@ def catalog(id_type: DataType | None = None) -> Catalog:
 CATALOG = catalog()
 # The same catalog with 64-bit ids, matching tables that store ids as bigint.
 WIDE_CATALOG = catalog(LongType())
+
+
+@dataclass(frozen=True)
+class Reference:
+    """A column of one table whose values should occur in a column of another table."""
+
+    table: str
+    column: str
+    parent: str
+    parent_column: str
+
+
+# Id columns of the catalog that point at another table's key.
+CATALOG_REFERENCES = (
+    Reference("ratings", "movieId", "movies", "movieId"),
+    Reference("tags", "movieId", "movies", "movieId"),
+    Reference("links", "movieId", "movies", "movieId"),
+    Reference("genome_scores", "movieId", "movies", "movieId"),
+    Reference("genome_scores", "tagId", "genome_tags", "tagId"),
+)

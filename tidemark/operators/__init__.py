@@ -7,6 +7,7 @@ from tidemark.operators.quality import (
     key_frequencies,
     missing_counts,
     missing_rows,
+    orphan_references,
     profile_by_column,
     profile_record,
     profile_totals,
@@ -20,6 +21,7 @@ __all__ = [
     "key_frequencies",
     "missing_counts",
     "missing_rows",
+    "orphan_references",
     "profile_by_column",
     "profile_record",
     "profile_totals",

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.missing import missing_flag
+from tidemark.operators.joins import BROADCAST_ROW_LIMIT
+from tidemark.scratch import checkpoint_root
 
 _ROWS = "rows"
 _GROUP_SIZE = "n"
@@ -180,3 +182,41 @@ def key_cardinality_estimate(df: DataFrame, key: Sequence[str], relative_sd: flo
         F.count(F.lit(1)).alias(_ROWS),
         F.approx_count_distinct(_null_safe_key(key), relative_sd).cast("double").alias("distinct_keys"),
     )
+
+
+def orphan_references(
+    child: DataFrame,
+    column: str,
+    parent: DataFrame,
+    parent_column: str,
+    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """One row: ``orphan_keys`` and ``orphan_rows`` of ``child.column`` values absent from ``parent``.
+
+    A null reference is missing, not orphaned, and is left to the missing
+    counts.  The parent's distinct keys are written to the checkpoint
+    directory and counted.  Within the bound they are broadcast and the child
+    rows are checked where they are read, so no child row is shuffled; only
+    orphan ids, partially aggregated, cross the network.  Beyond it the child
+    is first reduced to one row per referenced id (partial aggregation makes a
+    value referenced by a third of all rows a single row) and written, and
+    the anti join runs between two tables of distinct ids, which holds no hot
+    key.  Both tables are written eagerly, so the optimizer cannot move the
+    join back below the aggregation.
+    """
+    checkpoint_root(child.sparkSession)
+    refs = child.where(F.col(column).isNotNull())
+    keys = parent.where(F.col(parent_column).isNotNull()).select(F.col(parent_column).alias(column)).distinct()
+    keys = keys.checkpoint()
+    if keys.count() <= max_broadcast_rows:
+        orphans = refs.join(F.broadcast(keys), column, "left_anti").groupBy(column).agg(
+            F.count(F.lit(1)).alias(_GROUP_SIZE)
+        )
+    else:
+        per_id = refs.groupBy(column).agg(F.count(F.lit(1)).alias(_GROUP_SIZE)).checkpoint()
+        orphans = per_id.join(keys, column, "left_anti")
+    zero = F.lit(0).cast("bigint")
+    return orphans.agg(
+        F.count(F.lit(1)).alias("orphan_keys"),
+        F.coalesce(F.sum(_GROUP_SIZE), zero).cast("bigint").alias("orphan_rows"),
+    )

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.contracts import WIDE_CATALOG, TableContract
+from tidemark.contracts import CATALOG_REFERENCES, WIDE_CATALOG, TableContract
 from tidemark.operators import quality
 from tidemark.sources.locations import Location
 from tidemark.sources.parquet import read_snapshot
@@ -304,3 +304,53 @@ GROUP BY userId, movieId, timestamp HAVING count(*) > 1
 def key_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """dataset, rows (exact), distinct_keys (HyperLogLog++ estimate, about 1% error)."""
     return _each_table(spark, tables_dir, lambda df, c: quality.key_cardinality_estimate(df, c.key))
+
+
+def orphan_reference_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """dataset, column_name, parent, orphan_keys, orphan_rows for each catalog reference.
+
+    Counts the distinct non-null ids of a table that its parent table does
+    not hold, and the rows that carry them: ratings, tags, links and genome
+    scores of movies that are not in movies, genome scores of tags that are
+    not in genome_tags.
+    """
+    parts = []
+    for ref in CATALOG_REFERENCES:
+        child = read_table(spark, tables_dir, ref.table)
+        parent = read_table(spark, tables_dir, ref.parent)
+        parts.append(
+            quality.orphan_references(child, ref.column, parent, ref.parent_column).select(
+                F.lit(ref.table).alias("dataset"),
+                F.lit(ref.column).alias("column_name"),
+                F.lit(ref.parent).alias("parent"),
+                "orphan_keys",
+                "orphan_rows",
+            )
+        )
+    return _union(parts)
+
+
+ORPHAN_REFERENCE_COUNTS_SQL = """
+WITH refs AS (
+  SELECT 'ratings' AS dataset, 'movieId' AS column_name, 'movies' AS parent, movieId AS id FROM ratings
+  UNION ALL SELECT 'tags', 'movieId', 'movies', movieId FROM tags
+  UNION ALL SELECT 'links', 'movieId', 'movies', movieId FROM links
+  UNION ALL SELECT 'genome_scores', 'movieId', 'movies', movieId FROM genome_scores
+  UNION ALL SELECT 'genome_scores', 'tagId', 'genome_tags', tagId FROM genome_scores),
+parents AS (
+  SELECT DISTINCT 'movies' AS parent, movieId AS id FROM movies WHERE movieId IS NOT NULL
+  UNION ALL SELECT DISTINCT 'genome_tags', tagId FROM genome_tags WHERE tagId IS NOT NULL),
+orphans AS (
+  SELECT r.dataset, r.column_name, r.parent, r.id FROM refs r
+  WHERE r.id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM parents p WHERE p.parent = r.parent AND p.id = r.id)),
+pairs(dataset, column_name, parent) AS (
+  VALUES ('ratings', 'movieId', 'movies'), ('tags', 'movieId', 'movies'), ('links', 'movieId', 'movies'),
+         ('genome_scores', 'movieId', 'movies'), ('genome_scores', 'tagId', 'genome_tags'))
+SELECT p.dataset, p.column_name, p.parent,
+       CAST(count(DISTINCT o.id) AS BIGINT) AS orphan_keys,
+       CAST(count(o.id) AS BIGINT) AS orphan_rows
+FROM pairs p LEFT JOIN orphans o
+  ON o.dataset = p.dataset AND o.column_name = p.column_name AND o.parent = p.parent
+GROUP BY p.dataset, p.column_name, p.parent
+"""
