@@ -166,21 +166,25 @@ def _null_safe_key(key: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(c) for c in key], *[F.col(c).isNull() for c in key])
 
 
-def key_cardinality_estimate(df: DataFrame, key: Sequence[str], relative_sd: float = 0.01) -> DataFrame:
-    """One row: exact ``rows`` and an estimated ``distinct_keys`` (HyperLogLog++).
+def key_cardinality_estimate(df: DataFrame, key: Sequence[str], lg_config_k: int = 14) -> DataFrame:
+    """One row: exact ``rows`` and an estimated ``distinct_keys`` (a DataSketches HLL sketch).
 
     The key is hashed together with a null flag for each part: Spark's hash
     skips null values, so without the flags ``(null, 1)`` and ``(1, null)``
-    would be one value.  A key with null parts is one value like
-    any other.  The estimate needs no shuffle of the keys, only of fixed-size
-    sketches, which makes it the cheap way to size a table's key space at scale.
-    It says nothing about which keys repeat.
+    would be one value.  A key with null parts is one value like any other.
+    Each task folds its rows into a sketch of ``2^lg_config_k`` registers
+    (relative error about 1.04 / sqrt(2^lg_config_k), 0.8% at 14); only the
+    sketches are shuffled and merged, never the keys, which makes this the
+    cheap way to size a table's key space at scale.  The sketch is one
+    binary aggregation buffer, so its cost does not depend on its size the
+    way a buffer of one field per register does.  It says nothing about which
+    keys repeat.
     """
     if not key:
         raise ValueError("a table without a key has no key values to count")
     return df.agg(
         F.count(F.lit(1)).alias(_ROWS),
-        F.approx_count_distinct(_null_safe_key(key), relative_sd).cast("double").alias("distinct_keys"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(_null_safe_key(key), lg_config_k)).cast("double").alias("distinct_keys"),
     )
 
 

@@ -302,7 +302,7 @@ GROUP BY userId, movieId, timestamp HAVING count(*) > 1
 
 
 def key_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """dataset, rows (exact), distinct_keys (HyperLogLog++ estimate, about 1% error)."""
+    """dataset, rows (exact), distinct_keys (HLL sketch estimate, about 0.8% relative error)."""
     return _each_table(spark, tables_dir, lambda df, c: quality.key_cardinality_estimate(df, c.key))
 
 
