@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -86,3 +89,53 @@ def test_state_partitions_are_kept_across_restarts_and_session_is_restored(spark
     whole = spark.createDataFrame(FIRST + SECOND, SCHEMA)
     assert running == rows_of(profile_by_column(whole, "ratings", RATINGS.key, RATINGS.required))
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def _commits(checkpoint: str) -> Path:
+    return Path(urlparse(checkpoint).path) / "commits"
+
+
+def _committed(checkpoint: str) -> set[int]:
+    return {int(p.name) for p in _commits(checkpoint).iterdir() if p.name.isdigit()}
+
+
+def _forget_last_commit(checkpoint: str) -> int:
+    """Remove the newest commit record of a checkpoint, as a crash before the commit would leave it.
+
+    Returns the id of the batch that the next run replays.
+    """
+    commits = _commits(checkpoint)
+    last = max(_committed(checkpoint))
+    (commits / str(last)).unlink()
+    crc = commits / f".{last}.crc"
+    if crc.exists():
+        crc.unlink()
+    return last
+
+
+def test_replayed_landing_batch_adds_no_rows(spark, area):
+    source = area.path("source")
+    landing, checkpoint = area.path("landing"), area.path("checkpoint")
+    _arrive(spark, FIRST, source + "/a1", 2)
+    land_stream(spark, source + "/*", SCHEMA, landing, checkpoint, files_per_batch=1)
+    assert _forget_last_commit(checkpoint) == 1
+    land_stream(spark, source + "/*", SCHEMA, landing, checkpoint, files_per_batch=1)
+    assert _committed(checkpoint) == {0, 1}
+    assert rows_of(spark.read.parquet(landing)) == rows_of(spark.createDataFrame(FIRST, SCHEMA))
+
+
+def test_replayed_profile_batch_counts_once(spark, area):
+    source, state = area.path("source"), area.child("state")
+    _arrive(spark, FIRST, source + "/a1", 2)
+    _arrive(spark, SECOND, source + "/a2", 2)
+    profile_stream(spark, source + "/*", SCHEMA, RATINGS.key, RATINGS.required, state, files_per_batch=1)
+    replayed = {
+        name: _forget_last_commit(state.path("checkpoints", name)) for name in ("totals", "key_counts")
+    }
+    assert replayed == {"totals": 3, "key_counts": 3}
+    profile_stream(spark, source + "/*", SCHEMA, RATINGS.key, RATINGS.required, state, files_per_batch=1)
+    for name in replayed:
+        assert _committed(state.path("checkpoints", name)) == {0, 1, 2, 3}
+    running = rows_of(current_profile(spark, "ratings", RATINGS.key, RATINGS.required, state))
+    whole = spark.createDataFrame(FIRST + SECOND, SCHEMA)
+    assert running == rows_of(profile_by_column(whole, "ratings", RATINGS.key, RATINGS.required))
