@@ -184,12 +184,23 @@ def file_verdicts(annotated: DataFrame) -> DataFrame:
     return per_file.withColumn("verdict", verdict)
 
 
+# Files whose header lists an error message spells out; the rest are counted.
+HEADER_ERRORS_SHOWN = 20
+
+
 def require_good_headers(checks: DataFrame) -> None:
-    """Raise ``ValueError`` naming each file whose header fails, with both name lists."""
-    bad = checks.where(~F.col("ok")).orderBy("file_name").collect()
-    if bad:
-        details = "; ".join(f"{r.file_name}: expected [{r.expected}], found [{r.found}]" for r in bad)
-        raise ValueError(f"{len(bad)} uploaded file(s) have a header that differs from the schema: {details}")
+    """Raise ``ValueError`` when any file's header fails, naming the first files with both name lists.
+
+    Only the first ``HEADER_ERRORS_SHOWN`` failing files (by name) reach the
+    driver for the message; the total comes from a distributed count.
+    """
+    failing = checks.where(~F.col("ok"))
+    shown = failing.orderBy("file_name").limit(HEADER_ERRORS_SHOWN).collect()
+    if shown:
+        total = failing.count()
+        details = "; ".join(f"{r.file_name}: expected [{r.expected}], found [{r.found}]" for r in shown)
+        more = f"; and {total - len(shown)} more" if total > len(shown) else ""
+        raise ValueError(f"{total} uploaded file(s) have a header that differs from the schema: {details}{more}")
 
 
 def typed_records(records: DataFrame, contract: TableContract) -> DataFrame:
