@@ -16,6 +16,7 @@ prove a file parses.  Loads are checked through a full write (see
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -25,15 +26,35 @@ from pyspark.sql.types import StructType
 _CASE_SENSITIVE = "spark.sql.caseSensitive"
 
 
+_holders_lock = threading.Lock()
+# Per session: (threads inside exact_header_names, the setting to restore when the last leaves).
+_holders: dict[int, tuple[int, str]] = {}
+
+
 @contextmanager
 def exact_header_names(spark: SparkSession) -> Iterator[None]:
-    """Compare CSV header names case-sensitively for the actions run inside."""
-    before = spark.conf.get(_CASE_SENSITIVE, "false")
-    spark.conf.set(_CASE_SENSITIVE, "true")
+    """Compare CSV header names case-sensitively for the actions run inside.
+
+    Loads may run at once from several threads of one session; the first to
+    enter sets the session setting and the last to leave restores it, so no
+    load sees it restored while it still runs.
+    """
+    session = id(spark)
+    with _holders_lock:
+        count, before = _holders.get(session, (0, ""))
+        if count == 0:
+            before = spark.conf.get(_CASE_SENSITIVE, "false")
+            spark.conf.set(_CASE_SENSITIVE, "true")
+        _holders[session] = (count + 1, before)
     try:
         yield
     finally:
-        spark.conf.set(_CASE_SENSITIVE, before)
+        with _holders_lock:
+            count, before = _holders.pop(session)
+            if count == 1:
+                spark.conf.set(_CASE_SENSITIVE, before)
+            else:
+                _holders[session] = (count - 1, before)
 
 
 def read_header(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> list[str]:
