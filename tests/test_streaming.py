@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -139,3 +141,38 @@ def test_replayed_profile_batch_counts_once(spark, area):
     running = rows_of(current_profile(spark, "ratings", RATINGS.key, RATINGS.required, state))
     whole = spark.createDataFrame(FIRST + SECOND, SCHEMA)
     assert running == rows_of(profile_by_column(whole, "ratings", RATINGS.key, RATINGS.required))
+
+
+def _recorded_partitions(checkpoint: str) -> str:
+    """The shuffle partition count a query recorded in its first offset log entry."""
+    entry = (Path(urlparse(checkpoint).path) / "offsets" / "0").read_text().splitlines()
+    meta = next(json.loads(line) for line in entry if line.startswith("{") and '"conf"' in line)
+    return meta["conf"]["spark.sql.shuffle.partitions"]
+
+
+def test_profiles_started_at_once_keep_their_own_state_partitions(spark, area):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    runs = {"p2": 2, "p3": 3, "p5": 5}
+    for name in runs:
+        _arrive(spark, FIRST + SECOND, area.path(name, "source", "a1"), 2)
+
+    def run(name: str) -> None:
+        profile_stream(
+            spark,
+            area.path(name, "source") + "/*",
+            SCHEMA,
+            RATINGS.key,
+            RATINGS.required,
+            area.child(name).child("state"),
+            state_partitions=runs[name],
+        )
+
+    with ThreadPoolExecutor(max_workers=len(runs)) as pool:
+        list(pool.map(run, runs))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    whole = rows_of(profile_by_column(spark.createDataFrame(FIRST + SECOND, SCHEMA), "ratings", RATINGS.key, RATINGS.required))
+    for name, partitions in runs.items():
+        state = area.child(name).child("state")
+        for query in ("totals", "key_counts"):
+            assert _recorded_partitions(state.path("checkpoints", query)) == str(partitions)
+        assert rows_of(current_profile(spark, "ratings", RATINGS.key, RATINGS.required, state)) == whole

@@ -17,6 +17,7 @@ progress in a checkpoint folder, so a stopped job restarts where it stopped:
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -78,6 +79,11 @@ def _repeated_keys_sink(path: str, key: Sequence[str]):
     return write
 
 
+# Held while settings are changed for streaming queries to start, so that
+# profiles started at once from several threads never start with each other's.
+_START_LOCK = threading.Lock()
+
+
 @contextmanager
 def _stream_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Session settings in force while streaming queries start, restored afterwards.
@@ -85,17 +91,18 @@ def _stream_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
     A query copies the session's settings when it starts and records the ones
     that shape its state in its checkpoint, so they need not stay set.
     """
-    before = {k: spark.conf.get(k, None) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
-    try:
-        yield
-    finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+    with _START_LOCK:
+        before = {k: spark.conf.get(k, None) for k in settings}
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        try:
+            yield
+        finally:
+            for k, v in before.items():
+                if v is None:
+                    spark.conf.unset(k)
+                else:
+                    spark.conf.set(k, v)
 
 
 def profile_stream(
