@@ -170,11 +170,14 @@ def reload_in_order(
     contract: TableContract,
     target: str,
     log: Callable[[str], None] = print,
+    max_logged: int = 20,
 ) -> str | None:
     """Load the uploads of one table in file-name order, each replacing the landing table.
 
     A file that fails its header or holds a malformed record is reported and
-    leaves the table as it was.  Every file is parsed in full by one verdict
+    leaves the table as it was.  The first ``max_logged`` such files (by name)
+    are logged one by one and the rest counted, so the driver never takes in
+    one message per file; every verdict stays in the written verdicts table.  Every file is parsed in full by one verdict
     job before anything is replaced.  Since each load replaces the whole
     table, the outcome is the last file in name order that loads, found by a
     distributed ``max``; only that file is written.  Returns its name, or None
@@ -183,9 +186,14 @@ def reload_in_order(
     staged = scratch(spark, "reload-verdicts").path("verdicts")
     uploads.file_verdicts(annotated.where(F.col("dataset") == contract.name)).write.parquet(staged)
     verdicts = read_snapshot(spark, staged)
-    failed = verdicts.where(F.col("verdict") != "loaded").orderBy("file_name")
-    for v in failed.select("file_name", "verdict", "malformed_records").toLocalIterator():
+    failed = verdicts.where(F.col("verdict") != "loaded")
+    shown = failed.orderBy("file_name").limit(max_logged).select("file_name", "verdict", "malformed_records").collect()
+    for v in shown:
         log(f"not loaded {v.file_name}: {v.verdict} ({v.malformed_records} malformed records)")
+    if len(shown) == max_logged:
+        rest = failed.count() - len(shown)
+        if rest:
+            log(f"not loaded: {rest} more {contract.name} files; verdicts of all files are in {staged}")
     last_loaded = verdicts.where(F.col("verdict") == "loaded").agg(F.max("file_name")).first()[0]
     if last_loaded is not None:
         records = annotated.where(
