@@ -95,6 +95,7 @@ class WordTable:
         self.split: Callable[[str], list[str]] = _bare_words if self.drops_space else _spaced_words
         # Words are normalised when they are split, so the library must not do it a second time.
         self.single = Tokenizer.from_str(json.dumps(rules | {"normalizer": None}))
+        self.stops = {stop: self._pack(self.single.encode(stop, add_special_tokens=False).ids) for stop in ".,"}
         self.ids: dict[str, bytes] = {}
         self.most_words = most_words
 
@@ -116,9 +117,11 @@ class WordTable:
         """Add the ids of new words; False if a word holds characters on which Unicode versions differ."""
         rest = []
         for word in words:
-            if word.removeprefix(" ").isalpha():  # one unit for every splitting rule, so it needs no splitting
-                shown = word.encode().decode("latin-1").translate(_CHARACTER_OF_BYTE)
-                self.ids[word] = self._pack([token.id for token in self.single.model.tokenize(shown)])
+            # Letters are one unit for every splitting rule and end before a comma or full stop.
+            stem, stop = (word[:-1], word[-1]) if word[-1] in self.stops else (word, "")
+            if (stem[1:] if stem[:1] == " " else stem).isalpha():
+                known = self.ids.get(stem) if stop else None
+                self.ids[word] = (known or self._letters(stem)) + (self.stops[stop] if stop else b"")
             elif word.isascii() or not _unassigned().search(word):
                 rest.append(word)
             else:
@@ -130,6 +133,11 @@ class WordTable:
         self.ids.update(zip(rest, map(bytes, spans), strict=True))
         return True
 
+    def _letters(self, word: str) -> bytes:
+        """The ids of letters, with or without a space before them."""
+        shown = word if word.isascii() and word[0] != " " else word.encode().decode("latin-1").translate(_CHARACTER_OF_BYTE)
+        return self._pack([token.id for token in self.single.model.tokenize(shown)])
+
     @staticmethod
     def _pack(ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}I", *ids)
