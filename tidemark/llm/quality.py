@@ -106,6 +106,10 @@ def train(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return symbol, -np.log2(likely).astype(np.float32).ravel()
 
 
+def _optional(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(f.name, f.dataType) for f in schema])
+
+
 def _score(batches: Iterator[pd.DataFrame], symbol: np.ndarray, bits: np.ndarray) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sums, sizes = [], []
@@ -137,13 +141,11 @@ def quality_scores(
     """
     known = trusted.where(F.col(id_column).isNotNull()).select(id_column).distinct()
     text = text_of(text_column).alias("_text")
-    symbol, bits = train(docs.select(id_column, text).join(known, id_column, "left_semi").select("_text"))
-    schema = T.StructType(
-        [docs.schema[id_column], T.StructField("_lang", docs.schema[language_column].dataType), T.StructField("_bits", T.DoubleType()), T.StructField("_size", T.LongType())]
-    )
-    scored = written(
-        docs.select(id_column, F.col(language_column).alias("_lang"), text).mapInPandas(lambda b: _score(b, symbol, bits), schema), "text-scores"
-    )
+    # A merge join at every size: the trusted ids grow with the corpus, so they are never broadcast.
+    symbol, bits = train(docs.select(id_column, text).join(known.hint("merge"), id_column, "left_semi").select("_text"))
+    own = F.col(language_column).alias("_lang")
+    schema = docs.select(id_column, own, F.lit(0.0).alias("_bits"), F.lit(0).cast("long").alias("_size")).schema
+    scored = written(docs.select(id_column, own, text).mapInPandas(lambda b: _score(b, symbol, bits), _optional(schema)), "text-scores")
     good = scored.join(known, id_column, "left_semi")
     # One row per language and one, marked by grouping, over all of them.
     usual = good.rollup("_lang").agg(F.grouping("_lang").alias("_all"), (F.sum("_bits") / F.sum("_size")).alias("_usual"))
@@ -172,5 +174,5 @@ def quality_scores(
 
 def drop_low_quality(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", **options: object) -> DataFrame:
     """The rows of ``docs`` that :func:`quality_scores` keeps, with all their columns."""
-    rejected = quality_scores(docs, trusted, id_column=id_column, **options).where("not kept").select(id_column)
-    return docs.join(rejected, id_column, "left_anti").select(*docs.columns)
+    kept = quality_scores(docs, trusted, id_column=id_column, **options).where("kept").select(id_column).distinct()
+    return docs.join(kept.hint("merge"), docs[id_column].eqNullSafe(kept[id_column]), "left_semi")

@@ -194,4 +194,4 @@ def drop_near_duplicates(
     """The rows of ``docs`` whose id is the smallest of its group of near duplicates."""
     groups = near_duplicates(docs, shingle_words, bits_apart, id_column, text_column)
     kept = groups.where(F.col(id_column) == F.col("component_id")).select(id_column).distinct()
-    return docs.join(kept, id_column, "left_semi").select(*docs.columns)
+    return docs.join(kept.hint("merge"), id_column, "left_semi").select(*docs.columns)

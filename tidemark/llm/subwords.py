@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from tidemark.llm.storage import text_of
 
-MOST_WORDS = 600_000
+MOST_WORDS = 1_000_000
 # Texts encoded between two checks of the table's size.
 _BLOCK = 256
 # Split by Python but not by the tokenizers library.

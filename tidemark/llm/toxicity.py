@@ -65,8 +65,9 @@ class _Bags:
         seen: dict[str, np.ndarray] = {}
         buckets, weights = [np.empty(0, np.int32)], [np.empty(0, np.float32)]
         for words in texts:
-            for word in words.keys() - seen.keys():
-                seen[word] = _features(word)
+            for word in words:
+                if word not in seen:
+                    seen[word] = _features(word)
             parts = [buckets[0], *map(seen.__getitem__, words)]
             found, place = np.unique(np.concatenate(parts), return_inverse=True)
             weight = np.repeat(np.array([0.0, *words.values()]), [len(part) for part in parts])
