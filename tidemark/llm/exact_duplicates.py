@@ -111,16 +111,18 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
 
 def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` that :func:`exact_duplicates` keeps, with all their columns.
+    """One row of ``docs`` for each distinct text, chosen as by :func:`exact_duplicates`, with all its columns.
 
     Rows with a unique text are written out by the task that reads them; only
-    possibly repeated rows travel.
+    possibly repeated rows travel.  Of rows that repeat both id and text one
+    stays, and a text found only in rows without an id keeps one of those.
     """
     digests = written(_digests(docs, id_column, text_column), "text-digests")
     bits = _filter_bits(digests.count())
     shared = written(_shared_positions(digests, bits), "shared-positions")
     rows = _flagged(_digests(docs, id_column, text_column, F.struct("*").alias("_row")), shared, bits)
-    kept = _groups(digests, shared, bits).select(F.col("_keep_id").alias("_id"))
+    kept = _groups(digests, shared, bits).select(F.col("text_sha256").alias("_text"), "_keep_id")
     once = rows.where("not _repeated").select("_row")
-    first = rows.where("_repeated").join(kept, "_id", "left_semi").select("_row")
+    chosen = (F.col("text_sha256") == F.col("_text")) & F.col("_id").eqNullSafe(F.col("_keep_id"))
+    first = rows.where("_repeated").join(kept, chosen, "left_semi").dropDuplicates(["text_sha256"]).select("_row")
     return once.union(first).select("_row.*")

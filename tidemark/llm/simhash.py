@@ -191,7 +191,10 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its group of near duplicates."""
+    """The rows of ``docs`` whose id is the smallest of its group of near duplicates, and those without an id.
+
+    Rows that repeat an id stay or go together.
+    """
     groups = near_duplicates(docs, shingle_words, bits_apart, id_column, text_column)
-    kept = groups.where(F.col(id_column) == F.col("component_id")).select(id_column).distinct()
-    return docs.join(kept.hint("merge"), id_column, "left_semi").select(*docs.columns)
+    kept = groups.where((F.col(id_column) == F.col("component_id")) | F.col(id_column).isNull()).select(F.col(id_column).alias("_kept")).distinct()
+    return docs.join(kept.hint("merge"), F.col(id_column).eqNullSafe(F.col("_kept")), "left_semi")
