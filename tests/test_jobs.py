@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import subprocess
+import sys
 
 import pytest
 
@@ -53,10 +55,27 @@ def test_ingest_fails_with_status_one_at_a_malformed_table(spark, tmp_path, caps
     raw = _raw(tmp_path / "raw", broken="tag.csv")
     landing = str(tmp_path / "landing")
     assert jobs.main(["ingest", "--raw", raw, "--landing", landing], spark=spark) == 1
-    assert "ingest stopped" in capsys.readouterr().err
+    stopped = capsys.readouterr().err
+    assert "ingest stopped: tags was not loaded from" in stopped and "tag.csv" in stopped and "x1" in stopped
     assert sorted(os.listdir(landing)) == ["movies", "ratings"]
 
 
+def test_report_goes_to_its_own_location(spark, tmp_path, monkeypatch):
+    landing = str(tmp_path / "landing")
+    assert jobs.main(["report", "--landing", landing, "--report", str(tmp_path / "elsewhere")], spark=spark) == 0
+    assert (tmp_path / "elsewhere" / "_SUCCESS").exists()
+    # A bucket without its store settings is refused before anything is measured.
+    monkeypatch.delenv("OBJECT_STORE_ENDPOINT", raising=False)
+    with pytest.raises(ValueError, match="endpoint"):
+        jobs.main(["report", "--landing", landing, "--report", "s3a://reports/quality"], spark=spark)
+
+
+def test_the_documented_command_starts_from_another_folder(tmp_path):
+    script = os.path.join(os.path.dirname(os.path.dirname(jobs.__file__)), "run_job.py")
+    done = subprocess.run([sys.executable, script, "ingest", "--help"], cwd=tmp_path, capture_output=True, text=True, timeout=120)
+    assert done.returncode == 0 and "--landing" in done.stdout
+
+
 def test_bucket_locations_need_a_complete_store():
     # Made-up endpoint and keys for the test.
     settings = {"OBJECT_STORE_ENDPOINT": "store.example:9000", "OBJECT_STORE_ACCESS_KEY": "made-up", "OBJECT_STORE_SECRET_KEY": "made-up"}

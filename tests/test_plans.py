@@ -101,25 +101,20 @@ def test_upload_lines_are_never_shuffled_by_file(spark, small_dir, query):
     assert re.search(r"BroadcastHashJoin \[[^\]]*\], \[[^\]]*\], LeftSemi", plan), plan
 
 
-def test_keep_rows_of_falls_back_to_a_shuffle_join_beyond_the_bound(spark):
+def test_keep_rows_of_keeps_rows_and_columns(spark):
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a"), (4, None)], "id bigint, file_name string")
-    keys = spark.createDataFrame([("a",), ("c",)], "file_name string")
-    broadcast = keep_rows_of(rows, keys, "file_name")
-    shuffled = keep_rows_of(rows, keys, "file_name", max_broadcast_rows=0)
-    assert "BroadcastExchange" in plan_of(broadcast)
-    assert "BroadcastExchange" not in plan_of(shuffled)
-    assert sorted(broadcast.collect()) == sorted(shuffled.collect()) == [(1, "a"), (3, "a")]
-    assert broadcast.columns == ["id", "file_name"]
+    kept = keep_rows_of(rows, spark.createDataFrame([("a",), ("c",)], "file_name string"), "file_name")
+    assert sorted(kept.collect()) == [(1, "a"), (3, "a")]
+    assert kept.columns == ["id", "file_name"]
 
 
-def test_orphan_check_never_shuffles_child_rows_by_id(spark, small_dir):
+def test_only_rating_lines_are_checked_for_ratings(spark, small_dir):
+    plan = plan_of(upload_queries.loaded_rating_records(spark, small_dir))
+    assert re.search(r"Filter .*rating\.csv", plan)
+
+
+def test_orphan_check_joins_written_tables_of_distinct_ids(spark, small_dir):
     ratings = catalog_queries.read_table(spark, small_dir, "ratings")
-    movies = catalog_queries.read_table(spark, small_dir, "movies")
-    broadcast = plan_of(quality.orphan_references(ratings, "movieId", movies, "movieId"))
-    # Small parent: the child's rows meet broadcast ids where they are read.
-    assert re.search(r"BroadcastHashJoin \[[^\]]*\], \[[^\]]*\], LeftAnti", broadcast)
-    child_scan = [line for line in broadcast.splitlines() if "FileScan parquet" in line and "ratings" in line][0]
-    assert "ReadSchema: struct<movieId:bigint>" in child_scan
-    # Large parent: both sides are written tables of distinct ids; no child scan remains in the join.
-    shuffled = plan_of(quality.orphan_references(ratings, "movieId", movies, "movieId", max_broadcast_rows=0))
-    assert "LeftAnti" in shuffled and "FileScan parquet" not in shuffled
+    ids = quality.distinct_ids(catalog_queries.read_table(spark, small_dir, "movies"), "movieId")
+    plan = plan_of(quality.orphan_references(ratings, "movieId", ids))
+    assert "LeftAnti" in plan and "FileScan parquet" not in plan

@@ -192,13 +192,12 @@ def test_orphan_references_with_a_hot_value(spark):
     # A third of the child rows point at one value that the parent lacks; nulls are not orphans.
     child = spark.createDataFrame([(7,)] * 30 + [(1,)] * 50 + [(2,)] * 10 + [(None,)] * 10 + [(8,)], "movieId bigint")
     parent = spark.createDataFrame([(1,), (1,), (2,), (None,)], "movieId bigint")
-    for bound in (1_000_000, 0):
-        row = quality.orphan_references(child.repartition(4), "movieId", parent, "movieId", max_broadcast_rows=bound).first()
-        assert (row.orphan_keys, row.orphan_rows) == (2, 31)
+    row = quality.orphan_references(child.repartition(4), "movieId", quality.distinct_ids(parent, "movieId")).first()
+    assert (row.orphan_keys, row.orphan_rows) == (2, 31)
 
 
 def test_orphan_references_of_empty_child(spark):
     child = spark.createDataFrame([], "movieId bigint")
     parent = spark.createDataFrame([(1,)], "movieId bigint")
-    row = quality.orphan_references(child, "movieId", parent, "movieId").first()
+    row = quality.orphan_references(child, "movieId", quality.distinct_ids(parent, "movieId")).first()
     assert (row.orphan_keys, row.orphan_rows) == (0, 0)

@@ -67,7 +67,8 @@ def test_corrupt_file_while_measuring_becomes_error_row(spark, small_dir, tmp_pa
     # Made-up junk bytes for the test, named like a data file.
     (tmp_path / "landing" / "genome_scores" / "part-99999-junk.parquet").write_bytes(b"not parquet" * 10)
     report = {r.dataset: r for r in quality_report(spark, WIDE_CATALOG, landing, log=None).collect()}
-    assert report["genome_scores"].error and report["genome_scores"].rows == 0
+    assert report["genome_scores"].rows == 0
+    assert "part-99999-junk.parquet" in report["genome_scores"].error and "not a Parquet file" in report["genome_scores"].error
     assert all(report[n].error is None for n in WIDE_CATALOG if n != "genome_scores")
 
 

@@ -1,7 +1,7 @@
 """Command-line jobs: land the catalog from CSV uploads, and report its quality.
 
-    spark-submit tidemark/jobs.py ingest --raw /data/raw --landing /data/landing
-    spark-submit tidemark/jobs.py report --landing /data/landing --report /data/landing/_validation/report
+    spark-submit run_job.py ingest --raw /data/raw --landing /data/landing
+    spark-submit run_job.py report --landing /data/landing --report /data/landing/_validation/report
     python -m tidemark.jobs ingest --raw s3a://raw-bucket/uploads --landing s3a://lake/landing
 
 A location is a folder, a file URI or ``s3a://<bucket>/<prefix>``.  A bucket
@@ -20,12 +20,11 @@ import os
 import sys
 from collections.abc import Mapping, Sequence
 
-from py4j.protocol import Py4JError
-from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 from pyspark.sql.types import LongType
 
 from tidemark.contracts import CATALOG, catalog
+from tidemark.errors import LoadError
 from tidemark.plans.ingest import ingest_catalog
 from tidemark.plans.report import quality_report
 from tidemark.sources.locations import Location, ObjectStore
@@ -51,7 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--no-guard", action="store_true", help="skip the full parse before each overwrite")
     report = jobs.add_parser("report", help="write the quality report of the landed tables")
     report.add_argument("--landing", required=True, help="landing location the tables were landed to")
-    report.add_argument("--report", help="report folder (default <landing>/_validation/report)")
+    report.add_argument("--report", help="report location (default <landing>/_validation/report)")
     return parser
 
 
@@ -63,12 +62,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if args.job == "ingest":
         try:
             ingest_catalog(session, contracts, location_of(args.raw), landing, guard=not args.no_guard)
-        except (ValueError, PySparkException, Py4JError) as error:
-            print(f"ingest stopped: {str(error).strip().splitlines()[0]}", file=sys.stderr)
+        except LoadError as error:
+            print(f"ingest stopped: {error}", file=sys.stderr)
             return 1
         return 0
-    report_path = args.report or landing.path("_validation", "report")
-    quality_report(session, contracts, landing, report_path=report_path)
+    report = location_of(args.report) if args.report else landing.child("_validation").child("report")
+    quality_report(session, contracts, landing, report_path=report.connect(session).root)
     return 0
 
 

@@ -1,6 +1,7 @@
-"""Lazy DataFrame-to-DataFrame quality operators."""
+"""Quality operators from DataFrame to DataFrame."""
 
 from tidemark.operators.quality import (
+    distinct_ids,
     duplicate_key_count,
     duplicate_key_groups,
     key_cardinality_estimate,
@@ -15,6 +16,7 @@ from tidemark.operators.quality import (
 )
 
 __all__ = [
+    "distinct_ids",
     "duplicate_key_count",
     "duplicate_key_groups",
     "key_cardinality_estimate",

@@ -1,31 +1,15 @@
-"""Keeping the rows of large tables that belong to the entries of a small, counted table.
-
-Upload checks end with "keep the lines of the files that passed": a join of
-every line with a table of one row per file.  Shuffling the lines by file name
-would send each file's lines to one task, so a file holding a third of all
-lines would stall the job.  The per-file table is written before it is
-joined, which makes counting it cheap; when the count is within a bound it is
-broadcast and the lines never leave their tasks.  Beyond the bound the join is
-left to Spark as a shuffle join, where adaptive execution splits skewed
-partitions.
-"""
+"""Keeping the rows of a large table that belong to the entries of a small one."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Rows of a key table that may be broadcast; a million file names is tens of megabytes.
-BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def keep_rows_of(
-    rows: DataFrame, keys: DataFrame, on: str | list[str], max_broadcast_rows: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
+def keep_rows_of(rows: DataFrame, keys: DataFrame, on: str | list[str]) -> DataFrame:
     """Rows of ``rows``, columns in their order, whose ``on`` value occurs in ``keys``.
 
-    ``keys`` should be a written (staged) table, so that counting it reads
-    only its own small files.
+    ``keys`` should be a written table: Spark then knows its size in bytes,
+    broadcasts it when that is small, and otherwise shuffles both sides and
+    splits skewed partitions.
     """
-    small = keys.count() <= max_broadcast_rows
-    return rows.join(F.broadcast(keys) if small else keys, on, "left_semi").select(*rows.columns)
+    return rows.join(keys, on, "left_semi").select(*rows.columns)

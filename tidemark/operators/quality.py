@@ -1,7 +1,8 @@
 """Quality measures over one table: rows, missing values and duplicated keys.
 
-Every function is lazy and returns a DataFrame, so measures can be unioned or
-written without reaching the driver.  The profile is a two-level aggregate:
+Every function returns a DataFrame, so measures can be unioned or written
+without reaching the driver.  All are lazy except ``distinct_ids`` and
+``orphan_references``, which write their ids at once.  The profile is a two-level aggregate:
 the inner level groups by the key and carries the group size and the missing
 counts of required columns outside the key, the outer level sums them, derives
 the missing counts of key columns from the groups, and counts groups of more
@@ -19,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.missing import missing_flag
-from tidemark.operators.joins import BROADCAST_ROW_LIMIT
 from tidemark.scratch import checkpoint_root
 
 _ROWS = "rows"
@@ -188,37 +188,25 @@ def key_cardinality_estimate(df: DataFrame, key: Sequence[str], lg_config_k: int
     )
 
 
-def orphan_references(
-    child: DataFrame,
-    column: str,
-    parent: DataFrame,
-    parent_column: str,
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """One row: ``orphan_keys`` and ``orphan_rows`` of ``child.column`` values absent from ``parent``.
-
-    A null reference is missing, not orphaned, and is left to the missing
-    counts.  The parent's distinct keys are written to the checkpoint
-    directory and counted.  Within the bound they are broadcast and the child
-    rows are checked where they are read, so no child row is shuffled; only
-    orphan ids, partially aggregated, cross the network.  Beyond it the child
-    is first reduced to one row per referenced id (partial aggregation makes a
-    value referenced by a third of all rows a single row) and written, and
-    the anti join runs between two tables of distinct ids, which holds no hot
-    key.  Both tables are written eagerly, so the optimizer cannot move the
-    join back below the aggregation.
+def distinct_ids(df: DataFrame, column: str) -> DataFrame:
+    """The non-null values of ``column``, each once, written to the checkpoint directory."""
+    checkpoint_root(df.sparkSession)
+    return df.where(F.col(column).isNotNull()).select(column).distinct().checkpoint()
+
+
+def orphan_references(child: DataFrame, column: str, parent_ids: DataFrame) -> DataFrame:
+    """One row: ``orphan_keys`` and ``orphan_rows`` of ``child.column`` values absent from ``parent_ids``.
+
+    ``parent_ids`` has one column of distinct ids (see ``distinct_ids``) and can
+    serve several children.  A null reference is missing, not orphaned, and is
+    left to the missing counts.  The child is first reduced to one row per
+    referenced id, so a value referenced by a third of all rows is one row, and
+    written, so that the optimizer cannot move the join back below the
+    aggregation.  The join then runs between two tables of distinct ids.
     """
     checkpoint_root(child.sparkSession)
-    refs = child.where(F.col(column).isNotNull())
-    keys = parent.where(F.col(parent_column).isNotNull()).select(F.col(parent_column).alias(column)).distinct()
-    keys = keys.checkpoint()
-    if keys.count() <= max_broadcast_rows:
-        orphans = refs.join(F.broadcast(keys), column, "left_anti").groupBy(column).agg(
-            F.count(F.lit(1)).alias(_GROUP_SIZE)
-        )
-    else:
-        per_id = refs.groupBy(column).agg(F.count(F.lit(1)).alias(_GROUP_SIZE)).checkpoint()
-        orphans = per_id.join(keys, column, "left_anti")
+    per_id = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias(_GROUP_SIZE)).checkpoint()
+    orphans = per_id.join(parent_ids.toDF(column), column, "left_anti")
     zero = F.lit(0).cast("bigint")
     return orphans.agg(
         F.count(F.lit(1)).alias("orphan_keys"),

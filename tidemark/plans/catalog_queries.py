@@ -315,11 +315,12 @@ def orphan_reference_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     not in genome_tags.
     """
     parts = []
+    parents = {(ref.parent, ref.parent_column) for ref in CATALOG_REFERENCES}
+    ids = {(table, column): quality.distinct_ids(read_table(spark, tables_dir, table), column) for table, column in parents}
     for ref in CATALOG_REFERENCES:
         child = read_table(spark, tables_dir, ref.table)
-        parent = read_table(spark, tables_dir, ref.parent)
         parts.append(
-            quality.orphan_references(child, ref.column, parent, ref.parent_column).select(
+            quality.orphan_references(child, ref.column, ids[ref.parent, ref.parent_column]).select(
                 F.lit(ref.table).alias("dataset"),
                 F.lit(ref.column).alias("column_name"),
                 F.lit(ref.parent).alias("parent"),

@@ -17,15 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.contracts import TableContract
+from tidemark.errors import LoadError, explain
 from tidemark.sources.csv_files import check_header, exact_header_names, read_csv_strict
 from tidemark.sources.locations import Location
-from tidemark.sources.parquet import read_snapshot, verify_parse, write_snapshot
+from tidemark.sources.parquet import read_snapshot, staged_snapshot, write_snapshot
 
 
-def _parse_checked(spark: SparkSession, contract: TableContract, source: str) -> DataFrame:
-    """Check the header of ``source`` and return its strict, lazy typed scan."""
-    check_header(spark, source, contract.schema, contract.csv_options)
-    return read_csv_strict(spark, source, contract.schema, contract.csv_options)
+_FAILURES = (ValueError, PySparkException, Py4JError)
 
 
 def ingest_table(
@@ -34,22 +32,18 @@ def ingest_table(
     """Land the CSV file or folder ``source`` as the Parquet table ``target``.
 
     Raises ``ValueError`` for a header that differs from the schema and a
-    Spark error for a malformed record.  With ``guard`` the input is parsed in
-    full before the old table is replaced, so a bad upload leaves it intact.
+    Spark error for a malformed record.  With ``guard`` the input is parsed
+    into a working folder before the old table is replaced, so a bad upload
+    leaves it intact.
     """
-    df = _parse_checked(spark, contract, source)
+    check_header(spark, source, contract.schema, contract.csv_options)
     with exact_header_names(spark):
-        write_snapshot(df, target, guard=guard)
+        write_snapshot(read_csv_strict(spark, source, contract.schema, contract.csv_options), target, guard=guard)
     return target
 
 
-def _validate(spark: SparkSession, contract: TableContract, source: str) -> BaseException | None:
-    """Header check and full strict parse of one table, writing nothing; the error, if any."""
-    try:
-        verify_parse(_parse_checked(spark, contract, source))
-    except (ValueError, PySparkException, Py4JError) as error:
-        return error
-    return None
+def _failure(contract: TableContract, source: str, error: BaseException) -> LoadError:
+    return LoadError(f"{contract.name} was not loaded from {source}: {explain(error)}")
 
 
 def ingest_catalog(
@@ -64,35 +58,52 @@ def ingest_catalog(
     """Land every table of ``catalog`` from ``<raw>/<file name>`` to ``<landing>/<table>``.
 
     Returns (table, landing path) for each landed table.  Tables are replaced
-    in catalog order and the first failing table stops the job with its error;
-    tables before it stay replaced and tables after it are not touched.
-
-    With ``guard``, every table's header check and full parse run first and
-    concurrently, as independent Spark jobs that write nothing, so small
-    tables do not wait for large ones; then tables are written one by one in
-    order up to the first that failed.  The outcome is the same as checking and
-    writing each table in turn.
+    in catalog order and the first failing table stops the job with a
+    ``LoadError`` that names it, its source and the cause; tables before it
+    stay replaced and tables after it are not touched.
+
+    All headers are checked first, and nothing is parsed from the first bad
+    one on.  With ``guard``, the tables before it are then parsed concurrently,
+    each once, into working folders, so small tables do not wait for large
+    ones, and copied to the landing area in order up to the first that failed.
     """
     raw.connect(spark)
     landing.connect(spark)
-    contracts = list(catalog.values())
-    errors: list[BaseException | None] = [None] * len(contracts)
-    if guard:
-        with exact_header_names(spark), ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(contracts)))) as pool:
-            errors = list(pool.map(lambda c: _validate(spark, c, raw.path(c.file_name)), contracts))
-    landed = []
-    for contract, error in zip(contracts, errors):
-        if error is not None:
-            raise error
+    good: list[TableContract] = []
+    stop: LoadError | None = None
+    for contract in catalog.values():
         source = raw.path(contract.file_name)
-        target = landing.table(contract.name)
-        if guard:
-            with exact_header_names(spark):
-                write_snapshot(read_csv_strict(spark, source, contract.schema, contract.csv_options), target)
-        else:
-            ingest_table(spark, contract, source, target, guard=False)
-        log(f"landed {contract.name}: {source} -> {target}")
-        landed.append((contract.name, target))
+        try:
+            check_header(spark, source, contract.schema, contract.csv_options)
+        except _FAILURES as error:
+            stop = _failure(contract, source, error)
+            break
+        good.append(contract)
+
+    def parsed(contract: TableContract) -> DataFrame | LoadError:
+        source = raw.path(contract.file_name)
+        rows = read_csv_strict(spark, source, contract.schema, contract.csv_options)
+        try:
+            return staged_snapshot(rows) if guard else rows
+        except _FAILURES as error:
+            return _failure(contract, source, error)
+
+    landed = []
+    with exact_header_names(spark):
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(good)))) as pool:
+            tables = list(pool.map(parsed, good))
+        for contract, table in zip(good, tables, strict=True):
+            if isinstance(table, LoadError):
+                raise table
+            source, target = raw.path(contract.file_name), landing.table(contract.name)
+            try:
+                write_snapshot(table, target)
+            except _FAILURES as error:
+                raise _failure(contract, source, error) from error
+            log(f"landed {contract.name}: {source} -> {target}")
+            landed.append((contract.name, target))
+    if stop:
+        raise stop
     return landed
 
 

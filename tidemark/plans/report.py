@@ -20,17 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.contracts import TableContract
+from tidemark.errors import explain
 from tidemark.operators.quality import profile_record
 from tidemark.sources.locations import Location
 from tidemark.sources.parquet import REPORT_SCHEMA, read_snapshot, write_report
 
 
 def _error_record(dataset: str, error: BaseException) -> dict:
-    text = str(error).strip().splitlines()
     return {
         "dataset": dataset,
         "duplicate_keys": 0,
-        "error": (text[0] if text else type(error).__name__)[:2000],
+        "error": explain(error),
         "nulls": {},
         "rows": 0,
     }

@@ -76,19 +76,19 @@ WITH catalog(catalog_file, expected) AS (
          ('genome_tags.csv', 'tagId,tag')),
 headers AS (
   SELECT file_name,
-         regexp_extract(file_name, '[^/]*$') AS catalog_file,
          regexp_replace(line, '\r$', '') AS text
   FROM raw_lines WHERE line_no = 1),
+files AS (SELECT DISTINCT file_name, regexp_extract(file_name, '[^/]*$') AS catalog_file FROM raw_lines),
 names AS (
-  SELECT file_name, catalog_file,
+  SELECT file_name,
          list_transform(
            string_split(CASE WHEN starts_with(text, chr(65279)) THEN substr(text, 2) ELSE text END, ','),
            lambda n: CASE WHEN length(n) >= 2 AND starts_with(n, '"') AND ends_with(n, '"')
                      THEN substr(n, 2, length(n) - 2) ELSE n END) AS found_names
   FROM headers)
 SELECT file_name, expected, array_to_string(found_names, ',') AS found,
-       found_names = string_split(expected, ',') AS ok
-FROM names JOIN catalog USING (catalog_file)
+       coalesce(found_names = string_split(expected, ','), false) AS ok
+FROM files JOIN catalog USING (catalog_file) LEFT JOIN names USING (file_name)
 """
 
 
@@ -112,7 +112,7 @@ def malformed_upload_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """line_id, file_name, line_no of every malformed record in a file whose header passes.
 
     Records are judged where they are read; only the malformed ones meet the
-    per-file header table, which is broadcast when it is small enough.
+    per-file header table.
     """
     checked = check_lines(spark, read_lines(spark, tables_dir))
     good_headers = _good_header_files(spark, checked)
@@ -123,10 +123,11 @@ def malformed_upload_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def loaded_rating_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """file_name and typed rating columns of every record of a rating upload that loads.
 
-    Per-file verdicts are written first; the rating records then keep the
-    files that loaded through a broadcast of that small table.
+    Only lines of rating uploads are checked.  Per-file verdicts are written
+    first; the records of the files that loaded are then kept.
     """
-    checked = check_lines(spark, read_lines(spark, tables_dir))
+    ratings = uploads.catalog_file_of(F.col("file_name")) == CATALOG["ratings"].file_name
+    checked = check_lines(spark, read_lines(spark, tables_dir).where(ratings))
     verdicts = _staged(spark, uploads.file_verdicts(checked), "rating-verdicts")
     return uploads.loaded_records(checked, verdicts, CATALOG["ratings"])
 
@@ -170,30 +171,23 @@ def reload_in_order(
     contract: TableContract,
     target: str,
     log: Callable[[str], None] = print,
-    max_logged: int = 20,
 ) -> str | None:
     """Load the uploads of one table in file-name order, each replacing the landing table.
 
-    A file that fails its header or holds a malformed record is reported and
-    leaves the table as it was.  The first ``max_logged`` such files (by name)
-    are logged one by one and the rest counted, so the driver never takes in
-    one message per file; every verdict stays in the written verdicts table.  Every file is parsed in full by one verdict
-    job before anything is replaced.  Since each load replaces the whole
-    table, the outcome is the last file in name order that loads, found by a
-    distributed ``max``; only that file is written.  Returns its name, or None
-    when no file loaded (the table is then untouched).
+    A file that fails its header or holds a malformed record leaves the table
+    as it was.  Each such file has a row with its error in a written table,
+    whose folder is logged with their number.  Every file is parsed in full by
+    one verdict job before anything is replaced.  Since each load replaces the
+    whole table, the outcome is the last file in name order that loads, found
+    by a distributed ``max``; only that file is written.  Returns its name, or
+    None when no file loaded (the table is then untouched).
     """
-    staged = scratch(spark, "reload-verdicts").path("verdicts")
-    uploads.file_verdicts(annotated.where(F.col("dataset") == contract.name)).write.parquet(staged)
-    verdicts = read_snapshot(spark, staged)
-    failed = verdicts.where(F.col("verdict") != "loaded")
-    shown = failed.orderBy("file_name").limit(max_logged).select("file_name", "verdict", "malformed_records").collect()
-    for v in shown:
-        log(f"not loaded {v.file_name}: {v.verdict} ({v.malformed_records} malformed records)")
-    if len(shown) == max_logged:
-        rest = failed.count() - len(shown)
-        if rest:
-            log(f"not loaded: {rest} more {contract.name} files; verdicts of all files are in {staged}")
+    verdicts = _staged(spark, uploads.file_verdicts(annotated.where(F.col("dataset") == contract.name)), "reload-verdicts")
+    errors = scratch(spark, "load-errors").path("errors")
+    uploads.load_errors(verdicts).write.parquet(errors)
+    failed = read_snapshot(spark, errors).count()
+    if failed:
+        log(f"not loaded: {failed} {contract.name} file(s); the error of each is in {errors}")
     last_loaded = verdicts.where(F.col("verdict") == "loaded").agg(F.max("file_name")).first()[0]
     if last_loaded is not None:
         records = annotated.where(
@@ -232,8 +226,7 @@ def land_uploads(
 ) -> DataFrame:
     """Land every catalog table from the uploads that load; returns per-file verdicts.
 
-    Verdicts: file_name, catalog_file, dataset, header_ok, records,
-    malformed_records, verdict.  Each landing table is replaced by the union
+    Verdicts: see ``uploads.file_verdicts``.  Each landing table is replaced by the union
     of its loaded files; a table with no loaded file is landed empty rather
     than left absent.  Checked lines and verdicts are written once to
     ``workdir`` (by default a fresh folder under the checkpoint directory), so

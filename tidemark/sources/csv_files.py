@@ -66,12 +66,30 @@ def read_header(spark: SparkSession, path: str, options: Mapping[str, str] | Non
     return list(spark.read.options(**dict(options or {})).csv(path, header=True).columns)
 
 
+def _first_empty_file(spark: SparkSession, path: str) -> str | None:
+    """A data file without content at ``path``, a file or a folder."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).listStatusIterator(folder)
+    while files.hasNext():
+        file = files.next()
+        if file.isFile() and file.getLen() == 0 and file.getPath().getName()[0] not in "._":
+            return file.getPath().toString()
+    return None
+
+
 def check_header(spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str] | None = None) -> None:
-    """Raise ``ValueError`` unless the header equals the schema's names in number, order and case."""
+    """Raise ``ValueError`` unless the header equals the schema's names in number, order and case.
+
+    Spark checks the other headers of a folder while it reads them, but skips
+    empty files, which have none; so those are looked for here.
+    """
     found = read_header(spark, path, options)
     expected = list(schema.names)
     if found != expected:
         raise ValueError(f"CSV header of {path} does not match its contract: expected {expected}, found {found}")
+    empty = _first_empty_file(spark, path)
+    if empty:
+        raise ValueError(f"CSV header of {empty} does not match its contract: expected {expected}, found []")
 
 
 def read_csv_strict(

@@ -2,10 +2,9 @@
 
 A landing table is an unpartitioned Parquet snapshot: each load replaces it
 whole, so a rerun never appends.  Because Spark clears an overwrite target
-before the new data is known to parse, the guarded writer first runs the full
-parse into the ``noop`` sink; only a clean parse is allowed to replace the
-previous table.  That costs a second read of the input and protects against
-bad input, not against a crash halfway through the write.
+before the new data is known to parse, the guarded writer first writes the
+rows to a working folder.  Only what has been written there in full replaces
+the previous table, by a plain copy, and stays there should the copy fail.
 """
 
 from __future__ import annotations
@@ -13,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
 
+from tidemark.scratch import scratch
+
 # Declared schema of the quality report; fields in the order the report is written.
 REPORT_SCHEMA = StructType(
     [
@@ -25,15 +26,17 @@ REPORT_SCHEMA = StructType(
 )
 
 
-def verify_parse(df: DataFrame) -> None:
-    """Evaluate every column of every row without writing anything."""
-    df.write.format("noop").mode("overwrite").save()
+def staged_snapshot(df: DataFrame) -> DataFrame:
+    """``df`` written in full to a working folder and read back from there."""
+    path = scratch(df.sparkSession, "snapshot").path("table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_snapshot(df: DataFrame, path: str, guard: bool = False) -> None:
-    """Replace the table at ``path`` with ``df``; with ``guard`` only after a full clean parse."""
+    """Replace the table at ``path`` with ``df``; with ``guard`` only once all of it has been written elsewhere."""
     if guard:
-        verify_parse(df)
+        df = staged_snapshot(df)
     df.write.mode("overwrite").parquet(path)
 
 

@@ -49,9 +49,9 @@ from tidemark.operators.joins import keep_rows_of
 
 # One field, read left to right: runs of text without commas or quotes, quoted
 # stretches that may hold commas, and a quote left open up to the end of the line.
-# Each field starts at the beginning of the line or after a comma.
-FIELD = r'(?:^|,)((?:[^,"]++|"[^"]*+"|"[^"]*+$)*+)'
-INT_TEXT = r"^[+-]?[0-9]+$"
+# Each field follows a comma; one is put before the line, so that an empty first field counts.
+FIELD = r',((?:[^,"]++|"[^"]*+"|"[^"]*+\z)*+)'
+INT_TEXT = r"^[+-]?[0-9]+\z"
 DOUBLE_TEXT = r"^\s*(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|[+-]?Inf|[+-]?Infinity)\s*$"
 
 _TYPE_CODES: dict[type, str] = {IntegerType: "int", LongType: "bigint", DoubleType: "double", StringType: "string"}
@@ -88,13 +88,13 @@ def catalog_file_of(file_name: Column) -> Column:
 
 
 def _without_cr(line: Column) -> Column:
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def header_names(line: Column) -> Column:
     """Names of a header line: CR and byte-order mark dropped, split on commas, outer quotes removed."""
     text = F.regexp_replace(_without_cr(line), r"^\x{FEFF}", "")
-    return F.transform(F.split(text, ",", -1), lambda n: F.regexp_replace(n, '^"(.*)"$', "$1"))
+    return F.transform(F.split(text, ",", -1), lambda n: F.regexp_replace(n, r'\A"((?s:.*))"\z', "$1"))
 
 
 def raw_fields(line: Column) -> Column:
@@ -103,13 +103,13 @@ def raw_fields(line: Column) -> Column:
     A double quote opens or closes a quoted stretch wherever it stands, as a
     reader walking the line from the left sees it.
     """
-    return F.regexp_extract_all(_without_cr(line), F.lit(FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), _without_cr(line)), F.lit(FIELD), 1)
 
 
 def field_value(field: Column, unescape: bool = False) -> Column:
     """A field's value: outer quotes removed, empty as null; ``unescape`` turns ``""`` into ``"``."""
-    quoted = field.rlike('^"(?s:.*)"$') & (F.length(field) >= 2)
-    inner = F.regexp_replace(field, '^"((?s:.*))"$', "$1")
+    quoted = field.rlike(r'\A"(?s:.*)"\z') & (F.length(field) >= 2)
+    inner = F.regexp_replace(field, r'\A"((?s:.*))"\z', "$1")
     if unescape:
         inner = F.replace(inner, F.lit('""'), F.lit('"'))
     value = F.when(quoted, inner).otherwise(field)
@@ -130,8 +130,8 @@ def field_is_valid(value: Column, code: Column) -> Column:
 def annotate_lines(lines: DataFrame, catalog_df: DataFrame) -> DataFrame:
     """Lines of catalog uploads with their dataset, header check and record check.
 
-    Adds: catalog_file, dataset, is_header, expected, found, header_ok (header
-    line only), is_record (a non-empty data line), fields (default-dialect
+    Adds: catalog_file, dataset, is_header, expected, found and header_ok (both
+    on the header line only), is_record (a non-empty data line), fields (default-dialect
     values) and malformed (records only).  Lines of files the catalog does not
     name are dropped.  The catalog is a handful of rows, so it is broadcast.
     """
@@ -153,7 +153,7 @@ def annotate_lines(lines: DataFrame, catalog_df: DataFrame) -> DataFrame:
         "catalog_file",
         "dataset",
         is_header.alias("is_header"),
-        F.when(is_header, F.array_join("expected_names", ",")).alias("expected"),
+        F.array_join("expected_names", ",").alias("expected"),
         F.when(is_header, F.array_join(names, ",")).alias("found"),
         F.when(is_header, names == F.col("expected_names")).alias("header_ok"),
         is_record.alias("is_record"),
@@ -163,17 +163,19 @@ def annotate_lines(lines: DataFrame, catalog_df: DataFrame) -> DataFrame:
 
 
 def header_checks(annotated: DataFrame) -> DataFrame:
-    """One row per file: file_name, expected, found, ok."""
-    return annotated.where("is_header").select("file_name", "expected", "found", F.col("header_ok").alias("ok"))
+    """One row per file: file_name, expected, found, ok; a file without a line 1 has no names and is not ok."""
+    return file_verdicts(annotated).select("file_name", "expected", "found", F.col("header_ok").alias("ok"))
 
 
 def file_verdicts(annotated: DataFrame) -> DataFrame:
-    """One row per file: file_name, catalog_file, dataset, header_ok, records, malformed_records, verdict.
+    """One row per file: file_name, catalog_file, dataset, expected, found, header_ok, records, malformed_records, verdict.
 
     verdict is ``bad_header`` when the header fails (or is absent), else
     ``malformed`` when any record is malformed, else ``loaded``.
     """
     per_file = annotated.groupBy("file_name", "catalog_file", "dataset").agg(
+        F.max("expected").alias("expected"),
+        F.max("found").alias("found"),
         F.coalesce(F.bool_or(F.when(F.col("is_header"), F.col("header_ok"))), F.lit(False)).alias("header_ok"),
         F.count_if(F.col("is_record")).alias("records"),
         F.count_if(F.col("is_record") & F.col("malformed")).alias("malformed_records"),
@@ -184,23 +186,28 @@ def file_verdicts(annotated: DataFrame) -> DataFrame:
     return per_file.withColumn("verdict", verdict)
 
 
-# Files whose header lists an error message spells out; the rest are counted.
-HEADER_ERRORS_SHOWN = 20
+def load_errors(verdicts: DataFrame) -> DataFrame:
+    """file_name, verdict and error for every file that does not load."""
+    names = F.concat(F.lit("expected ["), "expected", F.lit("], found ["), F.coalesce("found", F.lit("")), F.lit("]"))
+    header = F.concat(F.lit("header of "), "file_name", F.lit(": "), names)
+    records = F.concat(F.col("malformed_records").cast("string"), F.lit(" malformed record(s) in "), "file_name")
+    return verdicts.where(F.col("verdict") != "loaded").select(
+        "file_name", "verdict", F.when(F.col("verdict") == "bad_header", header).otherwise(records).alias("error")
+    )
 
 
 def require_good_headers(checks: DataFrame) -> None:
-    """Raise ``ValueError`` when any file's header fails, naming the first files with both name lists.
+    """Raise ``ValueError`` when any file's header fails, with both name lists of the first such file.
 
-    Only the first ``HEADER_ERRORS_SHOWN`` failing files (by name) reach the
-    driver for the message; the total comes from a distributed count.
+    ``checks`` has a row for each of the others.
     """
     failing = checks.where(~F.col("ok"))
-    shown = failing.orderBy("file_name").limit(HEADER_ERRORS_SHOWN).collect()
-    if shown:
-        total = failing.count()
-        details = "; ".join(f"{r.file_name}: expected [{r.expected}], found [{r.found}]" for r in shown)
-        more = f"; and {total - len(shown)} more" if total > len(shown) else ""
-        raise ValueError(f"{total} uploaded file(s) have a header that differs from the schema: {details}{more}")
+    first = failing.orderBy("file_name").first()
+    if first:
+        raise ValueError(
+            f"{failing.count()} uploaded file(s) have a header that differs from the schema; the first is "
+            f"{first.file_name}: expected [{first.expected}], found [{first.found or ''}]"
+        )
 
 
 def typed_records(records: DataFrame, contract: TableContract) -> DataFrame:
@@ -220,9 +227,7 @@ def typed_records(records: DataFrame, contract: TableContract) -> DataFrame:
 def loaded_records(annotated: DataFrame, verdicts: DataFrame, contract: TableContract) -> DataFrame:
     """Typed records of the files of ``contract``'s table whose verdict is ``loaded``.
 
-    ``verdicts`` should be a written table: its loaded files are counted and
-    broadcast when few enough (see ``keep_rows_of``), so records are not
-    shuffled by file.
+    ``verdicts`` should be a written table (see ``keep_rows_of``).
     """
     loaded = verdicts.where((F.col("verdict") == "loaded") & (F.col("dataset") == contract.name)).select("file_name")
     records = annotated.where(F.col("is_record") & (F.col("dataset") == contract.name))
