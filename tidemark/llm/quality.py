@@ -131,7 +131,7 @@ def quality_scores(
     """Perplexity of every document and whether it is good enough for its language.
 
     ``trusted`` holds the ids of documents known to be good.  One row per input
-    row: the id column, the language column, ``perplexity`` (per character),
+    row: the id column, the language column, ``perplexity`` (per character, to three digits),
     ``threshold`` (of the language) and ``kept``.  The threshold lets
     ``kept_share`` of the language's trusted documents through.  Languages
     without trusted documents, a null language among them, use the threshold
@@ -147,8 +147,9 @@ def quality_scores(
     schema = docs.select(id_column, own, F.lit(0.0).alias("_bits"), F.lit(0).cast("long").alias("_size")).schema
     scored = written(docs.select(id_column, own, text).mapInPandas(lambda b: _score(b, symbol, bits), _optional(schema)), "text-scores")
     good = scored.join(known, id_column, "left_semi")
+    # Whole bits add up to the same sum in any order, so a repeated task changes no result.
     # One row per language and one, marked by grouping, over all of them.
-    usual = good.rollup("_lang").agg(F.grouping("_lang").alias("_all"), (F.sum("_bits") / F.sum("_size")).alias("_usual"))
+    usual = good.rollup("_lang").agg(F.grouping("_lang").alias("_all"), (F.sum(F.round("_bits").cast("long")) / F.sum("_size")).alias("_usual"))
     usual = written(usual, "usual-scores")
 
     def with_language(rows: DataFrame, table: DataFrame, column: str) -> DataFrame:
@@ -159,9 +160,10 @@ def quality_scores(
 
     def rated(rows: DataFrame) -> DataFrame:
         level = (F.col("_bits") + F.col("_usual") * _PRIOR_CHARACTERS) / (F.col("_size") + _PRIOR_CHARACTERS)
-        return with_language(rows, usual, "_usual").withColumn("perplexity", F.pow(F.lit(2.0), level))
+        return with_language(rows, usual, "_usual").withColumn("perplexity", F.round(F.pow(F.lit(2.0), level), 3))
 
-    limits = rated(good).rollup("_lang").agg(F.grouping("_lang").alias("_all"), F.percentile_approx("perplexity", kept_share, 10_000).alias("threshold"))
+    # Perplexities are rounded, so an exact quantile needs a bounded table of values.
+    limits = rated(good).rollup("_lang").agg(F.grouping("_lang").alias("_all"), F.percentile("perplexity", kept_share).alias("threshold"))
     result = with_language(rated(scored), written(limits, "quality-thresholds"), "threshold")
     return result.select(
         id_column,
