@@ -42,8 +42,9 @@ def stage_checked_lines(spark: SparkSession, annotated: DataFrame, workdir: Loca
     the dataset partition they need instead of re-parsing every upload.
     """
     path = workdir.path("checked_lines")
-    annotated.drop("line").write.mode("overwrite").partitionBy("dataset").parquet(path)
-    return read_snapshot(spark, path)
+    checked = annotated.drop("line")
+    checked.write.mode("overwrite").partitionBy("dataset").parquet(path)
+    return spark.read.schema(checked.schema).parquet(path)
 
 
 def _staged(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:

@@ -12,7 +12,8 @@ progress in a checkpoint folder, so a stopped job restarts where it stopped:
   running row count of every key: a keyed streaming aggregate holds those
   counts in Spark's state store (partitioned by key across executors and
   checkpointed), and each micro-batch records the keys whose count has reached
-  two.  A key repeated across micro-batches is therefore counted once.
+  two and that no earlier one recorded.  A key repeated across micro-batches is
+  therefore stored and counted once.
 """
 
 from __future__ import annotations
@@ -20,10 +21,12 @@ from __future__ import annotations
 import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark.functions.missing import is_missing
 from tidemark.sources.locations import Location
@@ -72,8 +75,15 @@ def _totals_sink(path: str):
 
 
 def _repeated_keys_sink(path: str, key: Sequence[str]):
+    """Writes each repeated key once, in the first batch that finds it repeated."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         repeated = batch.where(F.col("n") >= 2).select(*key)
+        if batch_id:
+            stored = batch.sparkSession.read.schema(StructType([*repeated.schema, StructField("batch", LongType())])).parquet(path)
+            earlier = stored.where(F.col("batch") < batch_id).select(*[F.col(c).alias(f"_{c}") for c in key])
+            same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key])
+            repeated = repeated.join(earlier, same, "left_anti")
         repeated.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
     return write
