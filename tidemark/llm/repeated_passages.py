@@ -198,7 +198,8 @@ def repeated_passages(docs: DataFrame, window: int = 35, id_column: str = "doc_i
             ],
         )
     )
-    nodes = steps.select(*_KEY, "kmer", "at").join(repeated, "kmer")
+    # Tables that are written before a join are shuffled afresh, so Spark can split the task of a very common passage.
+    nodes = steps.select(*_KEY, "kmer", "at").join(written(repeated, "repeated-kmers"), "kmer")
     nodes = nodes.groupBy(*_KEY).agg(F.collect_list(F.struct("at", "one_before", "one_after")).alias("_nodes"))
     windows = written(
         texts.drop("_id").join(nodes, _KEY).mapInPandas(
@@ -207,7 +208,7 @@ def repeated_passages(docs: DataFrame, window: int = 35, id_column: str = "doc_i
         "passage-windows",
     )
     asked = windows.select(*_KEY, F.inline(F.arrays_zip("_asked", "_hash1", "_hash2")))
-    again = asked.groupBy("_hash1", "_hash2").count().where("count > 1").drop("count")
+    again = written(asked.groupBy("_hash1", "_hash2").count().where("count > 1").drop("count"), "repeated-windows")
     found = asked.join(again, ["_hash1", "_hash2"]).groupBy(*_KEY).agg(F.collect_list("_asked").alias("_found"))
     spans = windows.select(*_KEY, "_settled").distinct().join(found, _KEY, "left").where("size(_settled) > 0 or _found is not null")
     cut = texts.drop("_id").join(spans, _KEY).mapInPandas(
