@@ -11,7 +11,8 @@ from tidemark.llm.storage import written
 def _large_star(links: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to the smallest node around it."""
     both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("_least"))
+    # Written, so that the join shuffles afresh and Spark can split the task of a node with very many neighbours.
+    least = written(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("_least")), "smallest-neighbours")
     return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("_least").alias("b")).distinct()
 
 
