@@ -74,11 +74,15 @@ def _filter_bits(rows: int) -> int:
 
 
 def _groups(digests: DataFrame, shared: DataFrame, bits: int) -> DataFrame:
-    """Digest, size and kept id of each group of possibly repeated texts."""
+    """Digest, size and kept id of each group of possibly repeated texts.
+
+    Written, so that a join with it shuffles afresh and Spark can split the task of a text with very many copies.
+    """
     best = F.max_by("_id", F.struct("_size", F.negative("_id")))
-    return _flagged(digests, shared, bits).where("_repeated").groupBy("text_sha256").agg(
+    groups = _flagged(digests, shared, bits).where("_repeated").groupBy("text_sha256").agg(
         F.count("*").alias("_group_size"), best.alias("_keep_id")
     )
+    return written(groups, "copied-texts")
 
 
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
