@@ -24,7 +24,9 @@ FALSE_DISCOVERIES = 0.01
 
 _ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?+\x20*+[:=]\x20*+["']?+([A-Za-z0-9+/_.=-]++)"""
 PATTERNS = {"assign": _ASSIGNED, "access": "AKIA[A-Z0-9]++", "hex": "(?<![0-9a-f])[0-9a-f]{24,}+"}
-_TOKEN = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
+# At least 20 characters with the padding. An equals sign before more of them assigns a value, which is a token of its own.
+_IN_TOKEN = "[A-Za-z0-9+/_-]"
+_TOKEN = f"(?<!{_IN_TOKEN})(?:{_IN_TOKEN}{{20,}}+(?:=++(?!{_IN_TOKEN}))?+|(?:{_IN_TOKEN}{{19}}=|{_IN_TOKEN}{{18}}==)(?!{_IN_TOKEN}|=))"
 
 # Form and alphabet size of each encoding, the narrowest first.
 _ENCODINGS = {r"[0-9a-f]+|[0-9A-F]+": 16, r"[A-Z2-7]+=*": 32, r"[A-Za-z0-9+/_-]+=*": 64}
