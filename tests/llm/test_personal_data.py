@@ -5,7 +5,11 @@ from __future__ import annotations
 import hashlib
 import re
 
-from tidemark.llm.personal_data import personal_data_digest, redact
+import pytest
+from pyspark.sql import functions as F
+
+from tidemark.llm.personal_data import GENERATORS, personal_data_digest, redact
+from tidemark.llm.spans import matches
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -73,3 +77,10 @@ def test_redaction_replaces_data_and_nothing_else(documents):
     assert hidden.columns == docs.columns
     assert {r.doc_id: r.text for r in hidden.collect()} == {1: "mail [EMAIL] now", 2: "plain text", 3: None, 4: "from [IP] to [PHONE]"}
     assert redact(documents([])).count() == 0
+
+
+@pytest.mark.parametrize("address", ["ann(at)example.com", "ann[at]example.com", "ann (at) example.com", "ann [at] example.com", "ann@example.com"])
+def test_spelled_out_addresses_are_candidates(documents, address):
+    docs = documents([(1, f"write to {address} now"), (2, f"({address} or call")])
+    found = docs.select("doc_id", matches(F.col("text"), GENERATORS["email"]).alias("m")).collect()
+    assert [address in [m.value for m in r.m] for r in found] == [True, True]

@@ -36,7 +36,7 @@ PATTERNS = {
 }
 # Generous forms of the same four kinds.
 GENERATORS = {
-    "email": r"(?<![^\s])[^\s@\x01\x02]{1,64}+(?:@| ?[(\[]at[)\]] ?)[^\s@\x01\x02]{3,255}+",
+    "email": r"(?<![^\s(\[])[^\s@(\[\x01\x02]{1,64}+(?:@| ?[(\[]at[)\]] ?)[^\s@\x01\x02]{3,255}+",
     "ip": r"(?<![0-9.,:])[0-9]{1,3}(?:[.,:][0-9]{1,3}){3}(?![0-9])",
     "card": r"(?<![0-9])[0-9]{4}(?:[ ._/-]{0,2}[0-9]{2,6}){2,4}(?![0-9])",
     "phone": r"(?<![0-9])(?:\+|00|\()?[0-9](?:[ ().\/-]{0,2}[0-9]){6,14}(?![0-9])",
