@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact_duplicates, neighbours, packing, personal_data, quality, repeated_passages, secret_scan, simhash, subwords, toxicity
+from tidemark.llm import exact_duplicates, language, neighbours, packing, personal_data, quality, repeated_passages, secret_scan, simhash, subwords, toxicity
 from tidemark.plans.catalog_queries import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -87,3 +87,11 @@ def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Place of every piece of every document in training sequences of 2,048 tokens."""
     return packing.pack_documents(read_table(spark, tables_dir, "documents"), word_vocabulary(tokenizer_dir), SEQUENCE_TOKENS)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document from a network that has not seen those of a quarter of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_table(spark, tables_dir, "documents")
+    found = language.languages_of(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
