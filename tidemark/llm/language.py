@@ -29,7 +29,7 @@ _WIDEST = max(_WIDTHS)
 _FILTERS = 16
 _SIZE = 8
 _SAMPLES = 4
-_EPOCHS = 6
+_EPOCHS = 4
 _BATCH = 64
 _STEP = 0.01
 # Windows that are judged together.
