@@ -32,6 +32,8 @@ _SAMPLES = 4
 _EPOCHS = 4
 _BATCH = 64
 _STEP = 0.01
+# Parts of the hash by which frequent languages are thinned out.
+_SHARES = 1 << 30
 # Windows that are judged together.
 _AT_ONCE = 64
 
@@ -126,6 +128,9 @@ def fit(labelled: DataFrame, language_column: str, id_column: str, text_column:
     pieces = [F.substring(text, F.pmod(F.xxhash64(id_column, F.lit(i)), room).cast("int") + 1, F.lit(_WINDOW)) for i in range(_SAMPLES)]
     known = labelled.where(F.col(language_column).isNotNull() & text.rlike(r"\p{L}"))
     rows = known.select(F.col(language_column).alias("_lang"), F.xxhash64(id_column, text_column).alias("_order"), F.array(*pieces).alias("_pieces"))
+    # A hash thins out frequent languages before their texts are sorted, to twice what can be needed.
+    sizes = written(known.groupBy(F.col(language_column).alias("_lang")).agg(F.count(F.lit(1)).alias("_size")), "language-sizes")
+    rows = rows.join(sizes, "_lang").where(F.pmod("_order", F.lit(_SHARES)) * F.col("_size") <= 2.0 * training_rows * _SHARES)
     place = F.row_number().over(Window.partitionBy("_lang").orderBy("_order", "_pieces"))
     drawn = rows.withColumn("_place", place).where(F.col("_place") <= training_rows).orderBy("_place", "_order", "_lang").limit(training_rows)
 
