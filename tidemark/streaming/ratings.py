@@ -89,13 +89,25 @@ def _repeated_keys_sink(path: str, key: Sequence[str]):
     return write
 
 
+def state_store_settings(partitions: int | None) -> dict[str, str]:
+    """Session settings for state that is kept on executor disks, in ``partitions`` parts if given."""
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+        # Commit only each batch's changes to the checkpoint, not a full snapshot per batch.
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    return settings
+
+
 # Held while settings are changed for streaming queries to start, so that
 # profiles started at once from several threads never start with each other's.
 _START_LOCK = threading.Lock()
 
 
 @contextmanager
-def _stream_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def stream_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Session settings in force while streaming queries start, restored afterwards.
 
     A query copies the session's settings when it starts and records the ones
@@ -137,20 +149,13 @@ def profile_stream(
     Micro-batch outputs are written under their batch id, so a batch replayed
     after a failure overwrites its own output instead of adding to it.
     """
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
-        # Commit only each batch's changes to the checkpoint, not a full snapshot per batch.
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-    if state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     stream = read_stream(spark, source, schema, files_per_batch)
     totals = stream.agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(is_missing(c, schema[c].dataType)).alias(f"_missing_{i}") for i, c in enumerate(required)],
     )
     counts = stream.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-    with _stream_settings(spark, settings):
+    with stream_settings(spark, state_store_settings(state_partitions)):
         totals_query = (
             totals.writeStream.outputMode("complete")
             .option("checkpointLocation", state.path("checkpoints", "totals"))
