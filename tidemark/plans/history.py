@@ -8,7 +8,7 @@ report is appended to a history table under the time of its export.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -59,6 +59,30 @@ def land_export(
     return cause
 
 
+def landed_exports(
+    spark: SparkSession,
+    lines: DataFrame,
+    landing: Location,
+    catalog: Mapping[str, TableContract] = CATALOG,
+    log: Callable[[str], None] = print,
+) -> Iterator[int]:
+    """Load every export in ``lines`` (with a column ``exported_at``), oldest first.
+
+    Yields the time of each export when its load has ended, so that the landing
+    area can be examined before the next one starts.  The lines are written
+    once in a folder per export, so a load reads only its own.
+    """
+    path = scratch(spark, "export-lines").path("lines")
+    lines.write.partitionBy("exported_at").parquet(path)
+    written = spark.read.schema(lines.schema).parquet(path)
+    times = written.select("exported_at").distinct().orderBy("exported_at").collect()  # one row per export
+    for (time,) in times:
+        cause = land_export(spark, written.where(F.col("exported_at") == time), landing, catalog)
+        if cause:
+            log(f"export {time} stopped at {cause}")
+        yield time
+
+
 def record_exports(
     spark: SparkSession,
     lines: DataFrame,
@@ -67,15 +91,11 @@ def record_exports(
     catalog: Mapping[str, TableContract] = CATALOG,
     log: Callable[[str], None] = print,
 ) -> None:
-    """Load every export in ``lines`` (with a column ``exported_at``) and append its report to ``history``.
+    """Load every export in ``lines`` and append its report to ``history``.
 
     Reports already in the history are never replaced.
     """
-    times = lines.select("exported_at").distinct().orderBy("exported_at").collect()  # one row per export
-    for (time,) in times:
-        cause = land_export(spark, lines.where(F.col("exported_at") == time), landing, catalog)
-        if cause:
-            log(f"export {time} stopped at {cause}")
+    for time in landed_exports(spark, lines, landing, catalog, log):
         report = quality_report(spark, catalog, landing, log=None)
         report.select(F.lit(time).cast("bigint").alias("run_time"), "*").coalesce(1).write.mode("append").parquet(history)
 
