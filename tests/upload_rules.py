@@ -32,6 +32,25 @@ def split_fields(line: str) -> list[str]:
     return fields
 
 
+def default_fields(line: str) -> list[str]:
+    """Values as Spark's default dialect gives them: a quoted field with doubled quotes stays as written up to the next comma."""
+    values, at = [], 0
+    while True:
+        end = line.find('"', at + 1) if line[at : at + 1] == '"' else -1
+        if end >= 0 and line[end + 1 : end + 2] in ("", ","):
+            value, at = line[at + 1 : end], end + 1
+        elif line[at : at + 1] == '"' and end < 0:  # never closed
+            value, at = line[at + 1 :], len(line)
+        else:
+            comma = line.find(",", max(at, end))
+            stop = len(line) if comma < 0 else comma
+            value, at = line[at:stop], stop
+        values.append(value)
+        if at >= len(line):
+            return values
+        at += 1
+
+
 def value_of(field: str, unescape: bool = False):
     if field in ("", '""'):
         return None

@@ -149,20 +149,21 @@ def upload_folder_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quoted_title_dialects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """line_id, default_title, escaped_title for movie records that hold a double quote.
 
-    The default dialect keeps inner doubled quotes; the quote-escaped dialect
-    turns each into one quote.  Records malformed under the default dialect
-    get a null default_title.
+    Both come from Spark's CSV parser.  By default it leaves a title with doubled
+    quotes as it is written, outer quotes included, and ends it at the next comma
+    after the first of them; a record that this breaks gets a null
+    default_title.  With the quote as its own escape, the outer quotes are removed
+    and each doubled quote becomes one.
     """
     movies = CATALOG["movies"]
-    checked = check_lines(spark, read_lines(spark, tables_dir))
-    good_headers = _good_header_files(spark, checked)
-    title_at = movies.columns.index("title") + 1
-    raw_title = F.try_element_at(uploads.raw_fields(F.col("line")), F.lit(title_at))
-    quoted = checked.where(F.col("is_record") & (F.col("dataset") == movies.name) & F.col("line").contains('"'))
-    return keep_rows_of(quoted, good_headers, "file_name").select(
-        "line_id",
-        F.when(~F.col("malformed"), F.try_element_at("fields", F.lit(title_at))).alias("default_title"),
-        uploads.field_value(raw_title, unescape=True).alias("escaped_title"),
+    lines = read_lines(spark, tables_dir).where(uploads.catalog_file_of(F.col("file_name")) == movies.file_name)
+    checked = check_lines(spark, lines)
+    records = lines.where((F.col("line_no") > 1) & F.col("line").contains('"'))
+    text, columns = F.regexp_replace("line", r"\r\z", ""), [f"{f.name} {f.dataType.simpleString()}" for f in movies.schema]
+    default = F.from_csv(text, ", ".join([*columns, "malformed string"]), {"columnNameOfCorruptRecord": "malformed"})
+    escaped = F.from_csv(text, ", ".join(f"{name} string" for name in movies.columns), {"escape": '"'})
+    return keep_rows_of(records, _good_header_files(spark, checked), "file_name").select(
+        "line_id", F.when(default["malformed"].isNull(), default["title"]).alias("default_title"), escaped["title"].alias("escaped_title")
     )
 
 
