@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
+from tidemark.llm import neighbours
 from tidemark.llm.neighbours import nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, _id string, rank int"
@@ -38,6 +40,20 @@ def test_finds_nearly_all_true_neighbours_over_many_shards(spark):
     assert hits / (20 * len(found)) >= 0.9
 
 
+def test_points_added_by_search_are_found(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_COMPARED", 300)
+    points = np.random.default_rng(2).normal(size=(3000, 16))
+    shard = pd.DataFrame({"_order": range(3000), "_vector": list(points), "_ids": [[i] for i in range(3000)], "_shard": 0})
+    queries = pd.DataFrame({"_query": range(0, 3000, 30), "_vector": list(points[::30])})
+    found = pd.concat(neighbours._search(neighbours._build(shard), queries, 20, 160)).groupby("query_id")["vec_id"].apply(set)
+    hits = 0
+    for query, near in found.items():
+        scores = points @ points[query]
+        scores[query] = -np.inf
+        hits += len(near & set(np.argsort(-scores)[:20].tolist()))
+    assert hits / (20 * len(found)) >= 0.95
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_smaller_ids(spark):
     same = [1.0, 2.0]
     odd = [(50, None), (51, [0.0, 0.0]), (52, [1.0, None]), (53, [float("nan"), 1.0]), (54, [float("inf"), 1.0]), (None, same), (55, [1.0])]

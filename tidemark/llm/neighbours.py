@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.storage import written
 
-# Vectors in a shard: a graph of this size is built and searched in some tens of megabytes.
-SHARD_ROWS = 8192
+# Vectors in a shard.  Every query searches every shard.  On vectors without any structure, a search that finds as
+# much takes longer in a larger graph by as much as the fewer graphs save.
+SHARD_ROWS = 20_000
 # Queries searched together in one task.
 _QUERY_BLOCK = 16_384
 _LINKS = 16
@@ -27,8 +28,12 @@ _CANDIDATES = 48
 _THINNING = 16
 _TOP_ROWS = 64
 _AT_ONCE = 256
+# Points of a layer that are all compared with each other before searches take over.
+_COMPARED = 16_384
+# Points of a smaller layer from which a search goes on in the next.
+_ENTRIES = 8
 # Nodes of a query's list whose neighbours are read in one step.
-_STEP = 4
+_STEP = 8
 
 
 def usable(vector: Column) -> Column:
@@ -37,43 +42,79 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _links_of_layer(points: np.ndarray) -> np.ndarray:
-    """Neighbour numbers of each point, -1 where there are fewer; links run both ways.
+def _layer_sizes(size: int) -> list[int]:
+    """The number of points in each layer, all of them first."""
+    sizes = [size]
+    while sizes[-1] > _TOP_ROWS:
+        sizes.append(max(_TOP_ROWS // 2, sizes[-1] // _THINNING))
+    return sizes
+
+
+def _chosen(points: np.ndarray, found: np.ndarray, to_point: np.ndarray) -> np.ndarray:
+    """The places in ``found``, which is sorted by nearness, of the neighbours that each point links to.
 
     A point keeps a near candidate only if that is nearer to it than to the
     neighbours it already has, so links also lead out of dense groups.
     """
-    n, width = len(points), min(_CANDIDATES, len(points) - 1)
-    if not width:
-        return np.full((n, 1), -1, np.int32)
-    one, other, near = [], [], []
-    for start in range(0, n, _AT_ONCE):
-        block = points[start : start + _AT_ONCE]
+    candidates = points[found]
+    among = candidates @ candidates.transpose(0, 2, 1)
+    kept = np.zeros(found.shape, bool)
+    for c in range(found.shape[1]):
+        hidden = (kept[:, :c] & (among[:, c, :c] >= to_point[:, c, None])).any(axis=1)
+        kept[:, c] = ~hidden & (kept.sum(axis=1) < _LINKS)
+    # Fill up with the nearest of those passed over.
+    return np.argsort(~kept, axis=1, kind="stable")[:, :_LINKS]
+
+
+class _Layer:
+    """The neighbour numbers of each point and how near they are; -1 where there are fewer."""
+
+    def __init__(self, size: int):
+        self.links = np.full((size, 2 * _LINKS), -1, np.int32)
+        self.near = np.full((size, 2 * _LINKS), -np.inf, np.float32)
+
+    def add(self, points: np.ndarray, start: int, found: np.ndarray, to_point: np.ndarray) -> None:
+        """Links the points from ``start`` on to their candidates in ``found``, and those back to them."""
+        order = np.argsort(-to_point, axis=1)
+        found, to_point = np.take_along_axis(found, order, 1), np.take_along_axis(to_point, order, 1)
+        first = _chosen(points, found, to_point)
+        one = np.repeat(np.arange(start, start + len(found)), first.shape[1])
+        other, near = np.take_along_axis(found, first, 1).ravel(), np.take_along_axis(to_point, first, 1).ravel()
+        a, b, near = np.concatenate([one, other]), np.concatenate([other, one]), np.concatenate([near, near])
+        # The links that these points have compete with the new ones.
+        touched = np.unique(a)
+        row, place = np.nonzero(self.links[touched] >= 0)
+        a, b = np.concatenate([a, touched[row]]), np.concatenate([b, self.links[touched[row], place]])
+        near = np.concatenate([near, self.near[touched[row], place]])
+        _, once = np.unique(a * len(self.links) + b, return_index=True)
+        order = once[np.lexsort((-near[once], a[once]))]
+        a, b, near = a[order], b[order], near[order]
+        place = np.arange(len(a)) - np.searchsorted(a, a)
+        fits = place < 2 * _LINKS
+        self.links[touched], self.near[touched] = -1, -np.inf
+        self.links[a[fits], place[fits]], self.near[a[fits], place[fits]] = b[fits], near[fits]
+
+
+def _links_of_layer(points: np.ndarray, above: list[np.ndarray]) -> np.ndarray:
+    """Links between the points of a layer; ``above`` has those of the smaller layers, the smallest last.
+
+    The first points are compared with each other, all later ones search the
+    graph of those before them, so the work grows little faster than the layer.
+    """
+    layer, compared = _Layer(len(points)), min(len(points), _COMPARED)
+    width = min(_CANDIDATES, compared - 1)
+    for start in range(0, compared if width else 0, _AT_ONCE):
+        block = points[start : min(start + _AT_ONCE, compared)]
+        closeness = block @ points[:compared].T
         rows = np.arange(len(block))
-        closeness = block @ points.T
         closeness[rows, start + rows] = -np.inf
         found = np.argpartition(-closeness, width - 1, axis=1)[:, :width]
-        found = np.take_along_axis(found, np.argsort(-np.take_along_axis(closeness, found, 1), axis=1), 1)
-        to_point = np.take_along_axis(closeness, found, 1)
-        among = np.einsum("rcd,red->rce", points[found], points[found], optimize=True)
-        kept = np.zeros((len(block), width), bool)
-        for c in range(width):
-            hidden = (kept[:, :c] & (among[:, c, :c] >= to_point[:, c, None])).any(axis=1)
-            kept[:, c] = ~hidden & (kept.sum(axis=1) < _LINKS)
-        # Fill up with the nearest of those passed over.
-        first = np.argsort(~kept, axis=1, kind="stable")[:, :_LINKS]
-        one.append(np.repeat(start + rows, first.shape[1]))
-        other.append(np.take_along_axis(found, first, 1).ravel())
-        near.append(np.take_along_axis(to_point, first, 1).ravel())
-    a, b, closeness = np.concatenate([*one, *other]), np.concatenate([*other, *one]), np.concatenate([*near, *near])
-    _, first = np.unique(a * n + b, return_index=True)
-    order = first[np.lexsort((-closeness[first], a[first]))]
-    a, b = a[order], b[order]
-    place = np.arange(len(a)) - np.searchsorted(a, a)
-    links = np.full((n, 2 * _LINKS), -1, np.int32)
-    fits = place < 2 * _LINKS
-    links[a[fits], place[fits]] = b[fits]
-    return links
+        layer.add(points, start, found, np.take_along_axis(closeness, found, 1))
+    for start in range(compared, len(points), _AT_ONCE):
+        block = points[start : start + _AT_ONCE]
+        found = _descend(points, [*above, layer.links[:start]], block, _CANDIDATES)
+        layer.add(points, start, found, np.einsum("qd,qfd->qf", block, points[found]))
+    return layer.links
 
 
 def _build(shard: pd.DataFrame) -> pd.DataFrame:
@@ -83,12 +124,9 @@ def _build(shard: pd.DataFrame) -> pd.DataFrame:
     # One more component makes all vectors equally long, so the largest inner product is the nearest point.
     squares = (vectors**2).sum(axis=1)
     points = np.c_[vectors, np.sqrt(squares.max() - squares)].astype(np.float32)
-    links, size = [], len(points)
-    while True:
-        links.append(_links_of_layer(points[:size]).ravel().tobytes())
-        if size <= _TOP_ROWS:
-            break
-        size = max(_TOP_ROWS // 2, size // _THINNING)
+    layers: list[np.ndarray] = []
+    for size in reversed(_layer_sizes(len(points))):
+        layers.append(_links_of_layer(points[:size], layers))
     ids = shard["_ids"].tolist()
     row = {
         "_dim": vectors.shape[1],
@@ -96,7 +134,7 @@ def _build(shard: pd.DataFrame) -> pd.DataFrame:
         "vectors": vectors.tobytes(),
         "ids": np.concatenate(ids).astype(np.int64).tobytes(),
         "id_counts": np.array([len(x) for x in ids], np.int32).tobytes(),
-        "layers": links,
+        "layers": [links.ravel().tobytes() for links in layers],
     }
     return pd.DataFrame([row])
 
@@ -144,7 +182,9 @@ def _search_layer(points: np.ndarray, links: np.ndarray, queries: np.ndarray, fo
         fresh = ~seen[rows, new]
         fresh[:, 1:] &= new[:, 1:] != new[:, :-1]
         seen[rows, new] = True
-        reached = np.where(fresh, np.einsum("qd,qnd->qn", queries, points[new]), -np.inf)
+        row, place = np.nonzero(fresh)
+        reached = np.full(new.shape, -np.inf, np.float32)
+        reached[row, place] = np.einsum("nd,nd->n", queries[row], points[new[row, place]])
         found, closeness = np.c_[found, new], np.c_[closeness, reached]
         done = np.c_[done, ~fresh]
         if found.shape[1] > width:
@@ -152,6 +192,14 @@ def _search_layer(points: np.ndarray, links: np.ndarray, queries: np.ndarray, fo
             found, closeness, done = (np.take_along_axis(x, keep, 1) for x in (found, closeness, done))
 
 
+def _descend(points: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, width: int) -> np.ndarray:
+    """The best points that each query reaches through ``layers``, the smallest first; all layers but the last narrow the way."""
+    found = np.broadcast_to(np.arange(len(layers[0])), (len(queries), len(layers[0])))
+    for links in layers[:-1]:
+        found = _search_layer(points[: len(links)], links, queries, found, min(width, _ENTRIES))
+    return _search_layer(points[: len(layers[-1])], layers[-1], queries, found, width)
+
+
 def _search(index: pd.DataFrame, queries: pd.DataFrame, results: int, width: int) -> Iterator[pd.DataFrame]:
     """Each query's best matches in one shard."""
     if not len(index) or not len(queries):
@@ -161,16 +209,12 @@ def _search(index: pd.DataFrame, queries: pd.DataFrame, results: int, width: int
     points = vectors.astype(np.float32)
     ids, counts = np.frombuffer(shard["ids"], np.int64), np.frombuffer(shard["id_counts"], np.int32)
     starts = np.r_[0, np.cumsum(counts)]
-    layers, size = [], len(points)
-    for flat in shard["layers"]:
-        layers.append((size, np.frombuffer(flat, np.int32).reshape(size, -1)))
-        size = max(_TOP_ROWS // 2, size // _THINNING)
+    sizes = reversed(_layer_sizes(len(points)))
+    layers = [np.frombuffer(flat, np.int32).reshape(size, -1) for size, flat in zip(sizes, shard["layers"], strict=True)]
     for start in range(0, len(queries), _AT_ONCE):
         block = queries.iloc[start : start + _AT_ONCE]
         wanted = np.array(block["_vector"].tolist(), np.float64)
-        found = np.broadcast_to(np.arange(layers[-1][0]), (len(block), layers[-1][0]))
-        for size, links in reversed(layers):
-            found = _search_layer(points[:size], links, wanted.astype(np.float32), found, width)
+        found = _descend(points, layers, wanted.astype(np.float32), width)
         for query_id, query, near in zip(block["_query"], wanted, found, strict=True):
             near = np.unique(near[near >= 0])
             scores = (vectors[near] * query).sum(axis=1)
