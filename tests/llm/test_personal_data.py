@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm.personal_data import GENERATORS, personal_data_digest, redact
-from tidemark.llm.spans import matches
+from tidemark.llm.spans import SPANS, matches, replaced
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -71,6 +72,45 @@ def test_base_spans_of_written_documents(written_documents):
     _check(written_documents, [(r.doc_id, r.text) for r in written_documents.select("doc_id", "text").collect()])
 
 
+def test_other_forms_are_accepted_and_look_alikes_are_not(documents):
+    # Made-up numbers and addresses for the test: a third lacks the sign that the strict patterns need.
+    rng, rows, other = random.Random(21), [], {}
+    for i in range(900):
+        number = f"{rng.randint(20, 99)} {rng.randint(100, 999)} {rng.randint(10000, 999999)}"
+        name = "".join(rng.choices("abcdefgh", k=rng.randint(3, 8)))
+        if i % 3:
+            text = f"phone: +{number} or mail: {name}@example.com"
+        else:
+            text = f"phone: {number} or mail: {name} [at] example.com"
+            other[i] = (f"phone:7:{7 + len(number)}", f"email:{len(text) - len(name) - 17}:{len(text)}")
+        rows += [(i, text), (10_000 + i, f"order {rng.randint(10**9, 10**11)} of item {rng.randint(10**7, 10**9)} (at) shelf 7")]
+    spans = {r.doc_id: r.spans.split(",") for r in personal_data_digest(documents(rows)).collect()}
+    assert sum(phone in spans[i] for i, (phone, _) in other.items()) >= 0.9 * len(other)
+    assert sum(email in spans[i] for i, (_, email) in other.items()) >= 0.9 * len(other)
+    assert sum(spans[10_000 + i] != [""] for i in range(900)) <= 9
+
+
+def test_twenty_thousand_finds_in_one_text(documents):
+    docs = documents([(1, "mail a@b.cd now " * 20_000)])
+    found = personal_data_digest(docs).first()
+    assert found.n_email == 20_000 and found.spans.endswith(f"email:{16 * 19_999 + 5}:{16 * 19_999 + 11}")
+    assert redact(docs).first().text == "mail [EMAIL] now " * 20_000
+
+
+def test_overlapping_spans_are_replaced_once(spark):
+    rng, kinds = random.Random(5), ["ip", "card"]
+    for size in (1, 64, 65, 300):
+        text = "".join(rng.choices("abcdé😀", k=4 * size))
+        found = [(start, rng.randrange(2), start + rng.randint(1, 6)) for start in rng.sample(range(4 * size - 6 if size > 1 else 1), size)]
+        expected, at = "", 0
+        for start, order, end in sorted(found):
+            if start >= at:
+                expected += text[at:start] + f"[{kinds[order].upper()}]"
+            at = max(at, end)
+        rows = spark.createDataFrame([(text, [(*f, kinds[f[1]]) for f in found])], f"text string, found {SPANS}")
+        assert rows.select(replaced(F.col("text"), F.col("found"))).first()[0] == expected + text[at:]
+
+
 def test_redaction_replaces_data_and_nothing_else(documents):
     docs = documents([(1, "mail ann@ex.de now"), (2, "plain text"), (3, None), (4, "from 10.1.1.1 to +49 30 1234567")])
     hidden = redact(docs)

@@ -5,9 +5,12 @@ found by pattern and checked (value ranges, check digits, number of digits).
 People also write them in other ways.  Generous generators therefore propose
 every span that could be one, often overlapping.  Gradient-boosted trees judge
 a candidate by its format and the words before it; they learn from the whole
-corpus which formats and contexts go with the checked finds.  For each kind a
-threshold is calibrated on candidates the trees have not seen, and candidates
-above it join the checked finds.
+corpus which formats and contexts go with the checked finds.  The signs by which
+the strict patterns know a phone number or an address, a plus sign or ``@``, are
+hidden from them: a number without a plus sign that otherwise reads like the
+checked ones is likely one too.  For each kind a threshold is calibrated on
+candidates the trees have not seen, and candidates above it join the checked
+finds.
 
 Everything runs as column expressions and Spark's own tree learner.
 """
@@ -20,10 +23,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.spans import SPANS, apart, listed, matches, replaced, spans
+from tidemark.llm.spans import SPANS, listed, matches, overlaps, replaced, spans
 from tidemark.llm.storage import text_of, written
 
-# Share of accepted unseen candidates that must be checked finds.
+# Share of accepted unseen candidates that must be true finds.
 PRECISION = 0.95
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
@@ -41,9 +44,11 @@ GENERATORS = {
     "card": r"(?<![0-9])[0-9]{4}(?:[ ._/-]{0,2}[0-9]{2,6}){2,4}(?![0-9])",
     "phone": r"(?<![0-9])(?:\+|00|\()?[0-9](?:[ ().\/-]{0,2}[0-9]){6,14}(?![0-9])",
 }
+# What tells the strict form of a kind from its other forms, and what the trees read in its place.
+_HIDDEN = {"email": (r" ?[(\[]at[)\]] ?", "@"), "phone": (r"\A(?:\+|00|\()", "")}
 # Words that announce each kind.
 _CONTEXT = r"(?i)mail|contact|write|\bip\b|host|server|address|card|visa|pay|phone|tel|call|fax|mobile"
-_FEATURES = ["kind", "length", "digits", "letters", "groups", "marks", "plus", "bracket", "dots", "announced", "colon"]
+_FEATURES = ["kind", "length", "digits", "letters", "groups", "marks", "bracket", "dots", "announced", "colon"]
 
 
 def _digits(value: Column) -> Column:
@@ -81,14 +86,13 @@ def _candidates(text: Column, kind: str, order: int) -> Column:
         return F.regexp_count(value, F.lit(pattern)).cast("int")
 
     def described(m: Column) -> Column:
-        value = m["value"]
+        value = F.regexp_replace(m["value"], *_HIDDEN[kind]) if kind in _HIDDEN else m["value"]
         features = {
             "length": F.least(F.length(value), F.lit(40)),
             "digits": F.least(counted(value, "[0-9]"), F.lit(20)),
             "letters": F.least(counted(value, r"\p{L}"), F.lit(20)),
             "groups": F.least(counted(value, "[0-9]+"), F.lit(6)),
             "marks": F.least(counted(value, r"[^\p{L}0-9 ]"), F.lit(6)),
-            "plus": value.startswith("+").cast("int"),
             "bracket": value.contains("(").cast("int"),
             "dots": F.least(counted(value, "[.]"), F.lit(4)),
             "announced": m["before"].rlike(_CONTEXT).cast("int"),
@@ -106,7 +110,9 @@ def _accepted(candidates: DataFrame, precision: float) -> DataFrame:
     """The candidates that the trees accept, with a threshold for each kind.
 
     ``checked`` tells whether a candidate is a checked find.  Candidates with
-    equal features are one weighted row, so the trees see all of them.
+    equal features are one weighted row, so the trees see all of them.  Of the
+    kinds with hidden signs, only some true finds are checked.  How many is read
+    from the scores of the unseen checked ones, and all scores are raised by it.
     """
     vectors = candidates.groupBy(*_FEATURES).agg(F.avg(F.col("checked").cast("double")).alias("share"), F.count("*").alias("n"))
     vectors = written(VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(vectors), "candidate-features")
@@ -122,7 +128,13 @@ def _accepted(candidates: DataFrame, precision: float) -> DataFrame:
     score = F.round(vector_to_array("probability")[1], 2)
     scored = written(model.transform(halves).select(*_FEATURES, "learned", "share", "n", score.alias("score")), "candidate-scores")
     # Unseen candidates at or above each score: the lowest score with enough checked finds is the threshold.
-    levels = scored.where("not learned").groupBy("kind", "score").agg(F.sum(F.col("share") * F.col("n")).alias("hits"), F.sum("n").alias("n"))
+    unseen = scored.where("not learned")
+    checked = F.col("share") * F.col("n")
+    known = unseen.groupBy("kind").agg((F.sum(checked * F.col("score")) / F.nullif(F.sum(checked), F.lit(0.0))).alias("known"))
+    partly = F.col("kind").isin([i for i, kind in enumerate(PATTERNS) if kind in _HIDDEN])
+    true = F.when(partly, F.greatest(F.least(F.col("score") / F.col("known"), F.lit(1.0)), F.col("share"))).otherwise(F.col("share"))
+    hits = F.coalesce(F.sum(true * F.col("n")), F.lit(0.0)).alias("hits")
+    levels = unseen.join(F.broadcast(known), "kind").groupBy("kind", "score").agg(hits, F.sum("n").alias("n"))
     above = levels.alias("a").join(levels.alias("b"), F.expr("a.kind = b.kind and b.score >= a.score")).groupBy("a.kind", "a.score")
     thresholds = above.agg((F.sum("b.hits") / F.sum("b.n")).alias("precision")).where(F.col("precision") >= precision)
     thresholds = thresholds.groupBy("kind").agg(F.min("score").alias("threshold"))
@@ -151,10 +163,9 @@ def personal_data(
         F.concat(*[_candidates(text, k, i) for i, k in enumerate(kinds)]).alias("_candidates"),
     )
     rows = written(rows.withColumn("_row", F.monotonically_increasing_id()), "personal-data")
-    same = F.exists("checked", lambda s: (s["kind"] == F.col("c.name")) & (s["start"] < F.col("c.end")) & (F.col("c.start") < s["end"]))
-    candidates = rows.select("_row", "checked", F.explode("_candidates").alias("c")).select(
-        "_row", "c.*", same.alias("checked"), apart(F.col("c"), F.col("checked")).alias("_apart")
-    )
+    met = overlaps(rows, "_candidates", "checked", len(kinds))
+    same = F.element_at("overlapped", F.col("c.order") + 1).alias("checked")
+    candidates = written(met.select("_row", "c.*", same, (~F.array_contains("overlapped", True)).alias("_apart")), "candidates")
     span = F.struct("start", "order", "end", F.col("name").alias("kind"))
     added = _accepted(candidates, precision).where("_apart").groupBy("_row").agg(F.collect_list(span).alias("_added"))
     found = F.concat("checked", F.coalesce("_added", F.array().cast(SPANS)))

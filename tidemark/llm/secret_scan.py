@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.spans import SPANS, apart, listed, matches, spans
+from tidemark.llm.spans import SPANS, let, listed, matches, overlaps, spans
 from tidemark.llm.storage import text_of, written
 
 # Expected share of false finds among the tokens accepted as random.
@@ -73,16 +73,20 @@ def _alternation(token: Column) -> Column:
 
 def _correlation(token: Column) -> Column:
     """Serial correlation of a token's characters, in standard errors."""
-    codes = F.transform(F.filter(F.split(token, ""), lambda c: c != ""), lambda c: F.ascii(c).cast("double"))
 
     def total(values: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
 
-    n = F.size(codes).cast("double")
-    mean = total(codes) / n
-    spread = total(F.transform(codes, lambda x: (x - mean) * (x - mean)))
-    both = F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes) - 1), lambda x, y: (x - mean) * (y - mean))
-    return F.when(spread > 0, total(both) / spread * F.sqrt(n)).otherwise(F.lit(1e3))
+    def correlated(codes: Column) -> Column:
+        """``codes`` have the mean 0."""
+        spread = total(F.transform(codes, lambda x: x * x))
+        both = F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes) - 1), lambda x, y: x * y)
+        return F.when(spread > 0, total(both) / spread * F.sqrt(F.size(codes).cast("double"))).otherwise(F.lit(1e3))
+
+    def centred(codes: Column) -> Column:
+        return let(total(codes) / F.size(codes), lambda mean: let(F.transform(codes, lambda x: x - mean), correlated))
+
+    return let(F.transform(F.filter(F.split(token, ""), lambda c: c != ""), lambda c: F.ascii(c).cast("double")), centred)
 
 
 def _random_tokens(tokens: DataFrame, false_discoveries: float) -> DataFrame:
@@ -130,8 +134,8 @@ def secrets(
         matches(text, _TOKEN, context=1).alias("_tokens"),
     )
     rows = written(rows.withColumn("_row", F.monotonically_increasing_id()), "secrets")
-    tokens = rows.select("_row", "known", F.explode("_tokens").alias("t")).where(apart(F.col("t"), F.col("known")))
-    tokens = tokens.select("_row", "t.start", "t.end", "t.value")
+    tokens = overlaps(rows, "_tokens", "known", len(PATTERNS)).where(~F.array_contains("overlapped", True))
+    tokens = written(tokens.select("_row", "c.start", "c.end", "c.value"), "tokens")
     span = F.struct("start", F.lit(3).alias("order"), "end", F.lit("random").alias("kind"))
     added = tokens.join(_random_tokens(tokens, false_discoveries), "value").groupBy("_row").agg(F.collect_list(span).alias("_added"))
     return rows.join(added, "_row", "left").select(

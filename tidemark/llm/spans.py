@@ -2,12 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _MARK, _OTHER = "\x01", "\x02"
 _FOUND = "array<struct<start:int,end:int,value:string,before:string>>"
 SPANS = "array<struct<start:int,order:int,end:int,kind:string>>"
+# Spark copies the state of an aggregate at every step, so long arrays are worked through in blocks of this size.
+_BLOCK = 64
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _before(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """For each number of an array, all numbers before it joined to one; 0 for the first."""
+
+    def running(some: Column) -> Column:
+        return F.aggregate(some, F.array(F.lit(0)), lambda done, x: F.concat(done, F.array(join(F.element_at(done, -1), x))))
+
+    def together(blocks: Column) -> Column:
+        starts = running(F.transform(blocks, lambda block: F.element_at(block, -1)))
+        each = F.zip_with(
+            blocks, F.slice(starts, 1, F.size(blocks)), lambda block, start: F.transform(F.slice(block, 1, F.size(block) - 1), lambda x: join(start, x))
+        )
+        return F.flatten(each)
+
+    places = F.sequence(F.lit(1), F.size(values), F.lit(_BLOCK))
+    return let(F.transform(places, lambda place: running(F.slice(values, place, F.lit(_BLOCK)))), together)
 
 
 def matches(text: Column, pattern: str, context: int = 32) -> Column:
@@ -20,21 +46,21 @@ def matches(text: Column, pattern: str, context: int = 32) -> Column:
     """
     marked = F.regexp_replace(F.translate(text, _MARK, _OTHER), pattern, f"{_MARK}$0{_MARK}")
 
-    def step(state: Column, piece: Column) -> Column:
+    def found(pieces: Column) -> Column:
         """Every second piece is a match."""
-        end = state["at"] + F.length(piece)
-        match = F.struct(state["at"].alias("start"), end.alias("end"), piece.alias("value"), state["last"].alias("before"))
-        return F.struct(
-            end.alias("at"),
-            (~state["inside"]).alias("inside"),
-            F.substring(piece, -context, context).alias("last"),
-            F.when(state["inside"], F.concat(state["found"], F.array(match))).otherwise(state["found"]).alias("found"),
-        )
 
-    start = F.struct(
-        F.lit(0).alias("at"), F.lit(False).alias("inside"), F.lit("").alias("last"), F.array().cast(_FOUND).alias("found")
-    )
-    return F.aggregate(F.split(marked, _MARK, -1), start, step, lambda state: state["found"])
+        def placed(starts: Column) -> Column:
+            def match(i: Column) -> Column:
+                start, value = F.element_at(starts, i), F.element_at(pieces, i)
+                before = F.substring(F.element_at(pieces, i - 1), -context, context)
+                return F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"), before.alias("before"))
+
+            return F.transform(F.sequence(F.lit(2), F.size(pieces), F.lit(2)), match)
+
+        starts = _before(F.transform(pieces, lambda piece: F.length(piece)), lambda a, b: a + b)
+        return F.when(F.size(pieces) > 1, let(starts, placed)).otherwise(F.array().cast(_FOUND))
+
+    return let(F.split(marked, _MARK, -1), found)
 
 
 def spans(found: Column, kind: str, order: int) -> Column:
@@ -50,23 +76,51 @@ def listed(found: Column) -> Column:
     return F.array_join(shown, ",")
 
 
-def apart(span: Column, others: Column) -> Column:
-    """True if a span overlaps none of the others."""
-    return ~F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
+def overlaps(rows: DataFrame, candidates: str, found: str, orders: int) -> DataFrame:
+    """One row per candidate: ``_row``, the candidate ``c``, and ``overlapped``, for each order whether it overlaps such a span.
+
+    ``rows`` has a number ``_row`` and two arrays of spans; those in ``found`` have
+    an order below ``orders`` and don't overlap others of their order.  Of these,
+    the last to start before a candidate's end also ends last, so one pass over
+    the spans of a text in order tells all overlaps, however many it has.
+    """
+    asked = rows.select("_row", F.explode(candidates).alias("c")).select("_row", "c", F.col("c.end").alias("_at"), F.lit(0).alias("_is_found"))
+    spans = rows.select("_row", F.explode(found).alias("s")).select("_row", "s", F.col("s.start").alias("_at"), F.lit(1).alias("_is_found"))
+    before = Window.partitionBy("_row").orderBy("_at", "_is_found").rowsBetween(Window.unboundedPreceding, 0)
+    last = [F.max(F.when(F.col("s.order") == order, F.col("s.end"))).over(before) for order in range(orders)]
+    met = asked.unionByName(spans, allowMissingColumns=True).select("_row", "c", "_is_found", F.array(*last).alias("_ends")).where("_is_found = 0")
+    return met.select("_row", "c", F.transform("_ends", lambda end: F.coalesce(end > F.col("c.start"), F.lit(False))).alias("overlapped"))
 
 
 def replaced(text: Column, found: Column) -> Column:
-    """The text with each span replaced by its kind in brackets; of overlapping spans the first is named."""
+    """The text with each span replaced by its kind in brackets; of overlapping spans the first is named.
 
-    def step(state: Column, span: Column) -> Column:
-        new = F.array(F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(span["start"] >= state["at"], F.concat(state["parts"], new)).otherwise(state["parts"]).alias("parts"),
-        )
+    The text is cut once for each block of spans, and only the short pieces are
+    searched for single spans.
+    """
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    done = F.aggregate(
-        F.array_sort(found), start, step, lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text)))
-    )
-    return F.when(F.size(found) > 0, done).otherwise(text)
+    def done(spans: Column, after: Column) -> Column:
+        """``after`` is where the spans before each one end."""
+
+        def block(i: Column) -> Column:
+            start = F.element_at(after, i)
+
+            def named(piece: Column) -> Column:
+                def one(n: Column) -> Column:
+                    span, last = F.element_at(spans, n), F.element_at(after, n)
+                    name = F.concat(F.substring(piece, last - start + 1, span["start"] - last), F.lit("["), F.upper(span["kind"]), F.lit("]"))
+                    return F.when(span["start"] >= last, name).otherwise("")
+
+                return F.array_join(F.transform(F.sequence(i, F.least(i + _BLOCK - 1, F.size(spans))), one), "")
+
+            last = F.element_at(spans, F.least(i + _BLOCK - 1, F.size(spans)))
+            return let(F.substring(text, start + 1, last["start"] - start), named)
+
+        end = F.greatest(F.element_at(after, -1), F.element_at(spans, -1)["end"])
+        blocks = F.transform(F.sequence(F.lit(1), F.size(spans), F.lit(_BLOCK)), block)
+        return F.concat(F.array_join(blocks, ""), F.substring(text, end + 1, F.length(text)))
+
+    def ordered(spans: Column) -> Column:
+        return let(_before(F.transform(spans, lambda s: s["end"]), F.greatest), lambda after: done(spans, after))
+
+    return F.when(F.size(found) > 0, let(F.array_sort(found), ordered)).otherwise(text)
