@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from tidemark.llm.quality import SYMBOLS, drop_low_quality, quality_scores, train
+from tidemark.llm import quality
+from tidemark.llm.quality import _sorted_model, drop_low_quality, quality_scores, text_bits, train
 
 ENGLISH = "the river runs past a small town where people meet in the market and talk about the weather of the coming week".split()
 GERMAN = "der fluss fließt an einer kleinen stadt vorbei in der sich die leute auf dem markt treffen und über das wetter reden".split()
@@ -27,11 +31,57 @@ def rows():
     return [(i, t, "en") for i, t in enumerate(english)] + [(1000 + i, t, "de") for i, t in enumerate(german)] + [(2000 + i, t, "en") for i, t in enumerate(junk)]
 
 
-def test_probabilities_of_every_context_sum_to_one(spark, rows):
-    symbol, bits = train(spark.createDataFrame([(r[1],) for r in rows], "_text string"))
-    shares = np.exp2(-bits.astype(np.float64)).reshape(SYMBOLS * SYMBOLS, SYMBOLS).sum(axis=1)
-    assert np.allclose(shares, 1, atol=1e-3)
-    assert symbol[ord(" ")] < SYMBOLS - 1 and symbol[ord("€")] == SYMBOLS - 1
+def _plain_model(texts):
+    """The probability of a character after the four before it, by modified Kneser-Ney counts in dictionaries."""
+    counts = Counter()
+    for text in texts:
+        padded = "\n" * 4 + text.replace("\0", "\1")
+        counts.update(padded[i : i + 5] for i in range(len(text)))
+    orders = {}
+    for length in range(5, 0, -1):
+        n1, n2, n3, n4 = (max(1, sum(n == i for n in counts.values())) for i in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        discounts = [min(max(i - (i + 1) * y * more / less, 0.1), i) for i, less, more in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+        total, left = Counter(), Counter()
+        for gram, n in counts.items():
+            total[gram[:-1]] += n
+            left[gram[:-1]] += discounts[min(n, 3) - 1]
+        orders[length] = {g: (n - discounts[min(n, 3) - 1]) / total[g[:-1]] for g, n in counts.items()}, {c: left[c] / total[c] for c in total}
+        counts = Counter(gram[1:] for gram in counts)
+
+    def likely(gram):
+        if not gram:
+            return 1 / 0x110000
+        share, rest = orders[len(gram)]
+        return share.get(gram, 0) + rest.get(gram[:-1], 1) * likely(gram[1:])
+
+    return likely
+
+
+ODD = ["", "a", "\0\0", "水火木金土水火木金", "so 🙂🙂 it goes", "The The The The"]
+
+
+def test_scores_equal_plain_kneser_ney_counts(spark, rows):
+    halves = {0: [r[1] for r in rows[:40]] + ODD, 1: [r[1] for r in rows[150:170]]}
+    model = train(spark.createDataFrame([(half, text) for half, texts in halves.items() for text in texts], "_half int, _text string")).toPandas()
+    for half, texts in halves.items():
+        likely = _plain_model(texts)
+        judged = [*ODD, rows[0][1], rows[160][1], rows[-1][1]]
+        expected = [-sum(math.log2(likely(("\n" * 4 + t.replace("\0", "\1"))[i : i + 5])) for i in range(len(t))) for t in judged]
+        assert np.allclose(text_bits(pd.Series(judged), _sorted_model(model[model["_half"] == half])), expected, rtol=1e-5)
+        seen = set("".join(texts).replace("\0", "\1"))
+        for context in ("the ", "\n\n\n\n", "zzzz", "火木金土"):
+            unseen = (0x110000 - len(seen)) * likely(context + "\U0010ffff")
+            assert math.isclose(sum(likely(context + c) for c in seen) + unseen, 1, rel_tol=1e-9)
+
+
+def test_a_model_too_large_for_the_tasks_gives_the_same_scores(spark, documents, rows, monkeypatch):
+    docs = documents([*rows, (3000, None, "en"), (3001, "", None), (None, rows[3][1], "en"), rows[0], (3002, "long " * 100_000, "en")])
+    trusted = spark.createDataFrame([(i,) for i in range(100)], "doc_id long")
+    small = quality_scores(docs, trusted).collect()
+    monkeypatch.setattr(quality, "SMALL_MODEL", 0)
+    monkeypatch.setattr(quality, "_BLOCK_CHARACTERS", 10_000)
+    assert Counter(quality_scores(docs, trusted).collect()) == Counter(small)
 
 
 def test_keeps_good_text_and_rejects_junk(spark, documents, rows):

@@ -1,18 +1,23 @@
 """Text quality as perplexity under an interpolated, modified Kneser-Ney model of trusted text.
 
-The n-grams are of three characters, which suits any language and keeps the
-model small: rare characters share one symbol, so there are at most
-``SYMBOLS``^3 n-grams however much text is counted.  Spark counts the n-grams
-of all trusted documents and joins the counts, sharded by context, with the
-totals of their contexts and with the next lower order.  The resulting table
-of probabilities has a fixed largest size; every task gets it and scores whole
-documents.  Documents above a quantile of what trusted documents of the same
-language score are rejected.
+The n-grams are of ``ORDER`` characters, which suits any language, and every
+character counts as itself.  Documents are dealt into two halves by their
+text.  Spark counts the n-grams of each half's trusted documents, joins the
+counts with the totals of their contexts, and so gets a table of probabilities
+that grows with the text.  Each half is judged by the model of the other one,
+so no document, and none of its copies, is judged by a model that has seen it.
+
+A table of at most ``SMALL_MODEL`` n-grams goes to every task, which scores
+texts where they stand.  A larger one stays in Spark: documents are dealt into
+blocks, and each block is joined with the n-grams that occur in it.  Both ways
+give the same scores.  Documents above a quantile of what trusted documents of
+the same language score are rejected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -22,102 +27,198 @@ from pyspark.sql import types as T
 
 from tidemark.llm.storage import text_of, written
 
-# The most frequent characters each have a symbol, all others share the last one.
-SYMBOLS = 128
+ORDER = 5
+# N-grams of both halves, at 16 bytes each, that every task may hold.
+SMALL_MODEL = 3_000_000
 # Trusted documents of a language that the threshold lets through.
 KEPT_SHARE = 0.99
 # Characters' worth of the language's usual perplexity added to each document, so that a few odd
 # characters do not decide over a short text.
 _PRIOR_CHARACTERS = 80
-_AT_ONCE = 1 << 20
+# Characters whose n-grams are told apart at once, and those of a block of documents.
+_AT_ONCE = 1 << 22
+_BLOCK_CHARACTERS = 1 << 24
+_CODE_POINTS = 0x110000
+_FACTOR = 0x9E3779B97F4A7C15
+_MODEL = "_half int, key long, share float, rest float"
 
 
-def _characters(text: str) -> np.ndarray:
-    """Code points of a text after two line ends, which stand for its beginning."""
-    return np.frombuffer(f"\n\n{text}".encode("utf-32-le", "replace"), np.uint32)
+def _characters(texts: list[str]) -> np.ndarray:
+    """Code points of all texts, each after ``ORDER`` - 1 line ends, which stand for its beginning."""
+    start = "\n" * (ORDER - 1)
+    codes = np.frombuffer("".join(start + text for text in texts).encode("utf-32-le", "replace"), np.uint32)
+    # Numpy drops zeros at the end of a string.
+    return np.maximum(codes, 1)
+
+
+def _keys(characters: np.ndarray) -> list[np.ndarray]:
+    """For each length up to ``ORDER``, the 64-bit fingerprint of the n-gram that ends at each place.
+
+    Among a billion n-grams, one in about 10^10 shares its fingerprint with another.
+    """
+    codes = characters.astype(np.uint64)
+    keys, factor = [np.zeros(len(codes), np.uint64)], 1
+    for length in range(1, ORDER + 1):
+        longer = keys[-1].copy()
+        longer[length - 1 :] += codes[: max(len(codes) - length + 1, 0)] * np.uint64(factor)
+        keys.append(longer)
+        factor = factor * _FACTOR % (1 << 64)
+    return keys
+
+
+def _pieces(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Code points of neighbouring texts, the places that are text, and the texts' lengths."""
+    waiting, size = [], 0
+    for i, text in enumerate(texts, 1):
+        waiting.append(text)
+        size += len(text)
+        if size > _AT_ONCE or i == len(texts):
+            lengths = np.array([len(text) for text in waiting])
+            places = np.arange(size) + np.repeat(np.arange(1, len(waiting) + 1) * (ORDER - 1), lengths)
+            yield _characters(waiting), places, lengths
+            waiting, size = [], 0
 
 
 def _count_ngrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """N-grams of whole texts, three code points packed in a long, added up before they leave the task."""
-    grams, counts, waiting, size = np.empty(0, np.int64), np.empty(0, np.int64), [], 0
+    """How often each n-gram occurs in a batch of texts, by half."""
     for batch in batches:
-        for text in batch["_text"]:
-            c = _characters(text).astype(np.int64)
-            waiting.append(c[:-2] << 42 | c[1:-1] << 21 | c[2:])
-            size += len(c)
-            if size > _AT_ONCE:
-                grams, counts = _added(grams, counts, waiting)
-                waiting, size = [], 0
-    grams, counts = _added(grams, counts, waiting)
-    yield pd.DataFrame({"gram": grams, "n": counts})
+        for half, rows in batch.groupby("_half"):
+            for characters, places, _ in _pieces(rows["_text"]):
+                _, first, n = np.unique(_keys(characters)[ORDER][places], return_index=True, return_counts=True)
+                grams = characters[places[first][:, None] + np.arange(1 - ORDER, 1)].view(f"<U{ORDER}")[:, 0]
+                yield pd.DataFrame({"_half": half, "gram": grams.astype(object), "n": n})
 
 
-def _added(grams: np.ndarray, counts: np.ndarray, more: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    new, n = np.unique(np.concatenate([np.empty(0, np.int64), *more]), return_counts=True)
-    grams, place = np.unique(np.concatenate([grams, new]), return_inverse=True)
-    return grams, np.bincount(place, np.concatenate([counts, n]), len(grams)).astype(np.int64)
+def _discount(counts: DataFrame) -> Column:
+    """How much of each count is set aside for unseen n-grams, by the modified Kneser-Ney rule for each half."""
+    aside = F.lit(0.0)
+    for row in counts.groupBy("_half").agg(*[F.count_if(F.col("n") == i) for i in range(1, 5)]).collect():
+        one, two, three, four = (max(n, 1) for n in row[1:])
+        y = one / (one + 2 * two)
+        rule = (1 - 2 * y * two / one, 2 - 3 * y * three / two, 3 - 4 * y * four / three)
+        first, second, more = (min(max(d, 0.1), i) for i, d in enumerate(rule, 1))
+        own = F.when(F.col("n") == 1, first).when(F.col("n") == 2, second).otherwise(more)
+        aside = F.when(F.col("_half") == row["_half"], own).otherwise(aside)
+    return aside
+
+
+def _fingerprints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Puts the fingerprint in place of each n-gram."""
+    for batch in batches:
+        grams = batch.pop("gram")
+        key = np.zeros(len(grams), np.uint64)
+        for length, rows in grams.groupby(grams.str.len()):
+            if length:
+                characters = np.frombuffer("".join(rows).encode("utf-32-le"), np.uint32)
+                key[rows.index] = _keys(characters)[length][length - 1 :: length]
+        yield batch.assign(key=key.view(np.int64))
+
+
+def train(texts: DataFrame) -> DataFrame:
+    """The model of each half of ``texts``, which has the columns ``_half`` and ``_text``.
+
+    One row per half and n-gram of up to ``ORDER`` characters: ``key``, its
+    fingerprint; ``share``, its discounted share among the n-grams with the
+    same beginning; ``rest``, what n-grams that continue it leave to the
+    next lower order.
+    """
+    counted = texts.mapInPandas(_count_ngrams, "_half int, gram string, n long")
+    counts = written(counted.groupBy("_half", "gram").agg(F.sum("n").alias("n")), "ngram-counts")
+    levels = []
+    for length in range(ORDER, 0, -1):
+        rows = counts.select("*", F.substring("gram", 1, length - 1).alias("_context"), _discount(counts).alias("_aside"))
+        totals = rows.groupBy("_half", "_context").agg(F.sum("n").alias("_total"), F.sum("_aside").alias("_left"))
+        share = ((F.col("n") - F.col("_aside")) / F.col("_total")).alias("share")
+        levels.append(rows.join(totals, ["_half", "_context"]).select("_half", "gram", share, F.lit(None).cast("double").alias("rest")))
+        levels.append(totals.select("_half", F.col("_context").alias("gram"), F.lit(None).cast("double"), F.col("_left") / F.col("_total")))
+        if length > 1:
+            # Lower orders count after how many characters an n-gram occurs, not how often.
+            shorter = counts.groupBy("_half", F.substring("gram", 2, length - 1).alias("gram")).agg(F.count("*").alias("n"))
+            counts = written(shorter, "ngram-counts")
+    model = reduce(DataFrame.union, levels).groupBy("_half", "gram").agg(
+        F.coalesce(F.max("share"), F.lit(0.0)).cast("float").alias("share"), F.coalesce(F.max("rest"), F.lit(1.0)).cast("float").alias("rest")
+    )
+    return written(model.mapInPandas(_fingerprints, _MODEL), "ngram-model")
 
 
-def _discount(counts: DataFrame) -> Column:
-    """How much of each count is set aside for unseen n-grams, by the modified Kneser-Ney rule."""
-    seen = counts.agg(*[F.count_if(F.col("n") == i) for i in range(1, 5)]).first()
-    one, two, three, four = (max(n, 1) for n in seen)
-    y = one / (one + 2 * two)
-    first, second, more = (min(max(d, 0.1), i) for i, d in enumerate((1 - 2 * y * two / one, 2 - 3 * y * three / two, 3 - 4 * y * four / three), 1))
-    return F.when(F.col("n") == 1, first).when(F.col("n") == 2, second).otherwise(more)
+Model = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def _level(counts: DataFrame, context: list[str]) -> tuple[DataFrame, DataFrame]:
-    """The discounted share ``p`` of each n-gram in its context, and the share ``rest`` left to the lower order."""
-    counts = counts.withColumn("_aside", _discount(counts))
-    totals = counts.groupBy(*context).agg(F.sum("n").alias("_total"), F.sum("_aside").alias("_left"))
-    joined = counts.join(totals, context) if context else counts.crossJoin(totals)
-    shares = joined.select(*[c for c in counts.columns if len(c) == 1 and c != "n"], ((F.col("n") - F.col("_aside")) / F.col("_total")).alias("p"))
-    return shares, totals.select(*context, (F.col("_left") / F.col("_total")).alias("rest"))
+def _sorted_model(rows: pd.DataFrame) -> Model:
+    """Fingerprints in order with their shares and rests; the last row stands for unknown n-grams."""
+    keys = rows["key"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], np.append(rows["share"].to_numpy(np.float32)[order], 0), np.append(rows["rest"].to_numpy(np.float32)[order], 1)
 
 
-def train(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The symbol of each code point, and bits of information for each three symbols.
+def _found(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The row of each wanted fingerprint, or the one after the last."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64)
+    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[place] == wanted, place, len(keys))
 
-    ``texts`` has the column ``_text``.  The arrays have a fixed size.
-    """
-    raw = written(texts.mapInPandas(_count_ngrams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "ngram-counts")
-    frequent = raw.groupBy((F.col("gram") % (1 << 21)).alias("c")).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "c").limit(SYMBOLS - 1)
-    symbol = np.full(0x110000, SYMBOLS - 1, np.uint8)
-    for i, row in enumerate(frequent.collect()):
-        symbol[row["c"]] = i
-    folded = F.create_map(*[F.lit(x) for code in np.flatnonzero(symbol < SYMBOLS - 1).tolist() for x in (code, int(symbol[code]))] or [F.lit(-1), F.lit(0)])
-
-    def part(shift: int) -> Column:
-        code = (F.shiftright("gram", shift) % (1 << 21)).cast("int")
-        return F.coalesce(F.element_at(folded, code), F.lit(SYMBOLS - 1))
-
-    three = written(raw.groupBy(part(42).alias("a"), part(21).alias("b"), part(0).alias("c")).agg(F.sum("n").alias("n")), "symbol-counts")
-    # Lower orders count in how many contexts an n-gram occurs, not how often.
-    two = three.groupBy("b", "c").agg(F.count("*").alias("n"))
-    one = two.groupBy("c").agg(F.count("*").alias("n"))
-    likely = np.full(SYMBOLS, 1 / SYMBOLS)
-    for counts, context in ((one, []), (two, ["b"]), (three, ["a", "b"])):
-        shares, rest = (x.toPandas() for x in _level(counts, context))
-        left = np.ones((SYMBOLS,) * len(context))
-        left[tuple(rest[c] for c in context)] = rest["rest"].to_numpy() if len(context) else (rest["rest"].fillna(1).iloc[0])
-        likely = left[..., None] * likely
-        likely[tuple(shares[c] for c in [*context, "c"])] += shares["p"].to_numpy()
-    return symbol, -np.log2(likely).astype(np.float32).ravel()
 
+def text_bits(texts: pd.Series, model: Model) -> np.ndarray:
+    """Bits of information in each text."""
+    known, share, rest = model
+    sums = [np.zeros(0)]
+    for characters, places, lengths in _pieces(texts):
+        keys = _keys(characters)
+        _, first, which = np.unique(keys[ORDER][places], return_index=True, return_inverse=True)
+        at = places[first]
+        likely = np.full(len(at), 1 / _CODE_POINTS)
+        for length in range(1, ORDER + 1):
+            likely = share[_found(known, keys[length][at])] + rest[_found(known, keys[length - 1][at - 1])] * likely
+        sums.append(np.bincount(np.repeat(np.arange(len(lengths)), lengths), -np.log2(likely)[which], len(lengths)))
+    return np.concatenate(sums)
 
-def _optional(schema: T.StructType) -> T.StructType:
-    return T.StructType([T.StructField(f.name, f.dataType) for f in schema])
 
+def _scored(rows: pd.DataFrame, model: Model) -> pd.DataFrame:
+    texts = rows["_text"]
+    return rows.drop(columns=["_text", "_half"]).assign(_bits=text_bits(texts, model), _size=texts.str.len().astype("int64"))
 
-def _score(batches: Iterator[pd.DataFrame], symbol: np.ndarray, bits: np.ndarray) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        sums, sizes = [], []
-        for text in batch.pop("_text"):
-            s = symbol[_characters(text)].astype(np.int32)
-            sums.append(float(bits[(s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:]].sum(dtype=np.float64)))
-            sizes.append(len(s) - 2)
-        yield batch.assign(_bits=sums, _size=sizes)
+
+def _wanted(rows: pd.DataFrame) -> pd.DataFrame:
+    """Fingerprints of all n-grams in a block of documents."""
+    keys = [np.zeros(1, np.uint64)]
+    for characters, _, _ in _pieces(rows["_text"]):
+        keys = [np.unique(np.concatenate([*keys, *map(np.unique, _keys(characters))]))]
+    return pd.DataFrame({"_half": rows["_half"].iloc[0], "_block": rows["_block"].iloc[0], "key": keys[0].view(np.int64)})
+
+
+def _score_in_blocks(docs: DataFrame, model: DataFrame, schema: T.StructType) -> DataFrame:
+    """Scores of ``docs`` by a model of any size: each block of documents meets only the n-grams in it."""
+    size = docs.agg(F.sum(F.length("_text"))).first()[0] or 0
+    block = F.pmod(F.monotonically_increasing_id(), F.lit(size // _BLOCK_CHARACTERS + 1)).alias("_block")
+    # Written, since both uses must see the same blocks.
+    dealt = written(docs.select("*", block), "text-blocks")
+    keys = ["_half", "_block"]
+    wanted = dealt.groupBy(*keys).applyInPandas(_wanted, "_half int, _block long, key long")
+    # The model of the other half.
+    met = wanted.join(model.withColumn("_half", 1 - F.col("_half")).hint("merge"), ["_half", "key"])
+
+    def score(rows: pd.DataFrame, ngrams: pd.DataFrame) -> pd.DataFrame:
+        return _scored(rows.drop(columns="_block"), _sorted_model(ngrams))
+
+    return dealt.groupBy(*keys).cogroup(met.groupBy(*keys)).applyInPandas(score, schema)
+
+
+def _score_in_place(docs: DataFrame, model: DataFrame, schema: T.StructType) -> DataFrame:
+    """Scores of ``docs`` by a small model that every task holds."""
+    rows = model.toArrow().to_pandas()
+    models = [_sorted_model(rows[rows["_half"] == 1 - half]) for half in (0, 1)]
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for half, part in batch.groupby("_half"):
+                yield _scored(part, models[half])
+
+    return docs.mapInPandas(score, schema)
+
+
+def _optional(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(f.name, f.dataType) for f in schema])
 
 
 def quality_scores(
@@ -140,12 +241,14 @@ def quality_scores(
     rows are scored each, and other columns are ignored.
     """
     known = trusted.where(F.col(id_column).isNotNull()).select(id_column).distinct()
-    text = text_of(text_column).alias("_text")
-    # A merge join at every size: the trusted ids grow with the corpus, so they are never broadcast.
-    symbol, bits = train(docs.select(id_column, text).join(known.hint("merge"), id_column, "left_semi").select("_text"))
-    own = F.col(language_column).alias("_lang")
-    schema = docs.select(id_column, own, F.lit(0.0).alias("_bits"), F.lit(0).cast("long").alias("_size")).schema
-    scored = written(docs.select(id_column, own, text).mapInPandas(lambda b: _score(b, symbol, bits), _optional(schema)), "text-scores")
+    text = text_of(text_column)
+    half = F.pmod(F.xxhash64(text), F.lit(2)).cast("int").alias("_half")
+    texts = docs.select(id_column, F.col(language_column).alias("_lang"), half, text.alias("_text"))
+    # Spark broadcasts the trusted ids only while they are few.
+    model = train(texts.join(known, id_column, "left_semi").select("_half", "_text"))
+    schema = _optional(texts.select(id_column, "_lang", F.lit(0.0).alias("_bits"), F.lit(0).cast("long").alias("_size")).schema)
+    score = _score_in_place if model.count() <= SMALL_MODEL else _score_in_blocks
+    scored = written(score(texts, model, schema), "text-scores")
     good = scored.join(known, id_column, "left_semi")
     # Whole bits add up to the same sum in any order, so a repeated task changes no result.
     # One row per language and one, marked by grouping, over all of them.
