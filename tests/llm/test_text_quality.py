@@ -75,11 +75,12 @@ def test_scores_equal_plain_kneser_ney_counts(spark, rows):
             assert math.isclose(sum(likely(context + c) for c in seen) + unseen, 1, rel_tol=1e-9)
 
 
-def test_a_model_too_large_for_the_tasks_gives_the_same_scores(spark, documents, rows, monkeypatch):
+def test_models_and_ids_too_many_for_the_tasks_give_the_same_scores(spark, documents, rows, monkeypatch):
     docs = documents([*rows, (3000, None, "en"), (3001, "", None), (None, rows[3][1], "en"), rows[0], (3002, "long " * 100_000, "en")])
     trusted = spark.createDataFrame([(i,) for i in range(100)], "doc_id long")
     small = quality_scores(docs, trusted).collect()
     monkeypatch.setattr(quality, "SMALL_MODEL", 0)
+    monkeypatch.setattr(quality, "FEW_TRUSTED", 0)
     monkeypatch.setattr(quality, "_BLOCK_CHARACTERS", 10_000)
     assert Counter(quality_scores(docs, trusted).collect()) == Counter(small)
 

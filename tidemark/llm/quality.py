@@ -30,13 +30,15 @@ from tidemark.llm.storage import text_of, written
 ORDER = 5
 # N-grams of both halves, at 16 bytes each, that every task may hold.
 SMALL_MODEL = 3_000_000
+# Trusted ids that are sent to every task; more of them are joined by a shuffle of the texts.
+FEW_TRUSTED = 8_000_000
 # Trusted documents of a language that the threshold lets through.
 KEPT_SHARE = 0.99
 # Characters' worth of the language's usual perplexity added to each document, so that a few odd
 # characters do not decide over a short text.
 _PRIOR_CHARACTERS = 80
 # Characters whose n-grams are told apart at once, and those of a block of documents.
-_AT_ONCE = 1 << 22
+_AT_ONCE = 1 << 20
 _BLOCK_CHARACTERS = 1 << 24
 _CODE_POINTS = 0x110000
 _FACTOR = 0x9E3779B97F4A7C15
@@ -244,8 +246,8 @@ def quality_scores(
     text = text_of(text_column)
     half = F.pmod(F.xxhash64(text), F.lit(2)).cast("int").alias("_half")
     texts = docs.select(id_column, F.col(language_column).alias("_lang"), half, text.alias("_text"))
-    # Spark broadcasts the trusted ids only while they are few.
-    model = train(texts.join(known, id_column, "left_semi").select("_half", "_text"))
+    ids = F.broadcast(known) if known.count() <= FEW_TRUSTED else known.hint("merge")
+    model = train(texts.join(ids, id_column, "left_semi").select("_half", "_text"))
     schema = _optional(texts.select(id_column, "_lang", F.lit(0.0).alias("_bits"), F.lit(0).cast("long").alias("_size")).schema)
     score = _score_in_place if model.count() <= SMALL_MODEL else _score_in_blocks
     scored = written(score(texts, model, schema), "text-scores")
