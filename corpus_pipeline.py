@@ -37,7 +37,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place of every piece of every document in the training sequences."""
+    """The token ids of every piece of every document, with their place in the training sequences."""
     return pack_documents(docs, word_vocabulary(), SEQUENCE_TOKENS)
 
 

@@ -80,3 +80,20 @@ def test_documents_keep_every_token(documents, tokenizer_dir):
             expected.append((doc_id, piece, start, len(part), zlib.crc32(struct.pack(f"<{len(part)}I", *part))))
     assert sorted((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in packed) == sorted(expected)
     assert pack_documents(documents([]), path, 128).count() == 0
+
+
+def test_sequences_hold_the_token_ids(documents, tokenizer_dir):
+    path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    library.no_truncation()
+    texts = ["one two three four", "word " * 300, None, "x y " * 64]
+    sequences, found = defaultdict(bytes), defaultdict(bytes)
+    packed = pack_documents(documents(list(enumerate(texts))), path, 128).collect()
+    for r in sorted(packed, key=lambda r: r.offset):
+        assert len(sequences[r.sequence_id]) == 4 * r.offset
+        sequences[r.sequence_id] += r.ids
+    for r in sorted(packed, key=lambda r: r.start):
+        found[r.doc_id] += sequences[r.sequence_id][4 * r.offset : 4 * (r.offset + r.length)]
+    for doc_id, text in enumerate(texts):
+        ids = [*library.encode(text or "", add_special_tokens=False).ids, 0]
+        assert found[doc_id] == struct.pack(f"<{len(ids)}I", *ids)

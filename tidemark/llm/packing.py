@@ -155,11 +155,15 @@ def pack(pieces: DataFrame, capacity: int, length_column: str = "length") -> Dat
     )
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Where each piece of each document goes, with a checksum of its ids instead of the ids.
+def pack_documents(
+    docs: DataFrame, vocabulary: str, capacity: int = 2048, id_column: str = "doc_id", text_column: str = "text", keep_ids: bool = True
+) -> DataFrame:
+    """The token ids of each piece of each document, and where they go.
 
-    Columns: the id column, piece, start, length, ids_crc32, sequence_id, offset.
+    Columns: the id column, piece, start, length, ids (packed little-endian
+    unsigned 32-bit integers), ids_crc32, sequence_id, offset.  A sequence is
+    the ids of its pieces in the order of their offsets.  Without ``keep_ids``
+    there is no column ids, for those who only need the places.
     """
-    pieces = token_pieces(docs, vocabulary, capacity, id_column=id_column, text_column=text_column)
-    pieces = written(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
-    return pack(pieces, capacity)
+    pieces = token_pieces(docs, vocabulary, capacity, id_column=id_column, text_column=text_column).withColumn("ids_crc32", F.crc32("ids"))
+    return pack(written(pieces if keep_ids else pieces.drop("ids"), "pieces"), capacity)

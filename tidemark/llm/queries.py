@@ -86,7 +86,7 @@ def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Place of every piece of every document in training sequences of 2,048 tokens."""
-    return packing.pack_documents(read_table(spark, tables_dir, "documents"), word_vocabulary(tokenizer_dir), SEQUENCE_TOKENS)
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), word_vocabulary(tokenizer_dir), SEQUENCE_TOKENS, keep_ids=False)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
