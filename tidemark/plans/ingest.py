@@ -20,7 +20,7 @@ from tidemark.contracts import TableContract
 from tidemark.errors import LoadError, explain
 from tidemark.sources.csv_files import check_header, exact_header_names, read_csv_strict
 from tidemark.sources.locations import Location
-from tidemark.sources.parquet import read_snapshot, staged_snapshot, write_snapshot
+from tidemark.sources.parquet import compute_all, read_snapshot, write_snapshot
 
 
 _FAILURES = (ValueError, PySparkException, Py4JError)
@@ -32,9 +32,8 @@ def ingest_table(
     """Land the CSV file or folder ``source`` as the Parquet table ``target``.
 
     Raises ``ValueError`` for a header that differs from the schema and a
-    Spark error for a malformed record.  With ``guard`` the input is parsed
-    into a working folder before the old table is replaced, so a bad upload
-    leaves it intact.
+    Spark error for a malformed record.  With ``guard`` the whole input is
+    parsed before the old table is replaced, so a bad upload leaves it intact.
     """
     check_header(spark, source, contract.schema, contract.csv_options)
     with exact_header_names(spark):
@@ -64,8 +63,8 @@ def ingest_catalog(
 
     All headers are checked first, and nothing is parsed from the first bad
     one on.  With ``guard``, the tables before it are then parsed concurrently,
-    each once, into working folders, so small tables do not wait for large
-    ones, and copied to the landing area in order up to the first that failed.
+    so small tables do not wait for large ones, and landed in order up to the
+    first that failed.  Each table is written once.
     """
     raw.connect(spark)
     landing.connect(spark)
@@ -84,7 +83,9 @@ def ingest_catalog(
         source = raw.path(contract.file_name)
         rows = read_csv_strict(spark, source, contract.schema, contract.csv_options)
         try:
-            return staged_snapshot(rows) if guard else rows
+            if guard:
+                compute_all(rows)
+            return rows
         except _FAILURES as error:
             return _failure(contract, source, error)
 
