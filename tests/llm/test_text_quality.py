@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -104,3 +105,14 @@ def test_nothing_trusted_or_nothing_to_judge(spark, documents, rows):
     none = spark.createDataFrame([], "doc_id long")
     assert drop_low_quality(documents(rows[:5]), none).count() == 5
     assert quality_scores(documents([]), none).count() == 0
+
+
+def test_scoring_holds_few_numbers_for_each_character():
+    text = "".join(random.Random(4).choices("abcdefgh ", k=1 << 20))
+    known = np.unique(quality._keys(quality._characters([text[:1000]]))[quality.ORDER])
+    model = known, np.full(len(known) + 1, 0.5, np.float32), np.full(len(known) + 1, 0.5, np.float32)
+    tracemalloc.start()
+    text_bits(pd.Series([text]), model)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80 * len(text)

@@ -68,6 +68,15 @@ def _keys(characters: np.ndarray) -> list[np.ndarray]:
     return keys
 
 
+def _keys_at(characters: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """The same fingerprints for one length, and only for the n-grams that end at ``places``."""
+    keys, factor = np.zeros(len(places), np.uint64), 1
+    for back in range(length):
+        keys += characters[places - back] * np.uint64(factor)
+        factor = factor * _FACTOR % (1 << 64)
+    return keys
+
+
 def _pieces(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Code points of neighbouring texts, the places that are text, and the texts' lengths."""
     waiting, size = [], 0
@@ -86,7 +95,7 @@ def _count_ngrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for half, rows in batch.groupby("_half"):
             for characters, places, _ in _pieces(rows["_text"]):
-                _, first, n = np.unique(_keys(characters)[ORDER][places], return_index=True, return_counts=True)
+                _, first, n = np.unique(_keys_at(characters, places, ORDER), return_index=True, return_counts=True)
                 grams = characters[places[first][:, None] + np.arange(1 - ORDER, 1)].view(f"<U{ORDER}")[:, 0]
                 yield pd.DataFrame({"_half": half, "gram": grams.astype(object), "n": n})
 
@@ -166,19 +175,23 @@ def text_bits(texts: pd.Series, model: Model) -> np.ndarray:
     known, share, rest = model
     sums = [np.zeros(0)]
     for characters, places, lengths in _pieces(texts):
-        keys = _keys(characters)
-        _, first, which = np.unique(keys[ORDER][places], return_index=True, return_inverse=True)
+        _, first, which = np.unique(_keys_at(characters, places, ORDER), return_index=True, return_inverse=True)
         at = places[first]
         likely = np.full(len(at), 1 / _CODE_POINTS)
         for length in range(1, ORDER + 1):
-            likely = share[_found(known, keys[length][at])] + rest[_found(known, keys[length - 1][at - 1])] * likely
+            seen, context = _keys_at(characters, at, length), _keys_at(characters, at - 1, length - 1)
+            likely = share[_found(known, seen)] + rest[_found(known, context)] * likely
         sums.append(np.bincount(np.repeat(np.arange(len(lengths)), lengths), -np.log2(likely)[which], len(lengths)))
     return np.concatenate(sums)
 
 
-def _scored(rows: pd.DataFrame, model: Model) -> pd.DataFrame:
-    texts = rows["_text"]
-    return rows.drop(columns=["_text", "_half"]).assign(_bits=text_bits(texts, model), _size=texts.str.len().astype("int64"))
+def _scored(rows: pd.DataFrame, models: dict[int, Model]) -> pd.DataFrame:
+    """Bits and size of each text, by the model for its half."""
+    texts, bits = rows["_text"], np.zeros(len(rows))
+    for half, model in models.items():
+        own = rows["_half"].to_numpy() == half
+        bits[own] = text_bits(texts[own], model)
+    return rows.drop(columns=["_text", "_half"]).assign(_bits=bits, _size=texts.str.len().astype("int64"))
 
 
 def _wanted(rows: pd.DataFrame) -> pd.DataFrame:
@@ -201,7 +214,7 @@ def _score_in_blocks(docs: DataFrame, model: DataFrame, schema: T.StructType) ->
     met = wanted.join(model.withColumn("_half", 1 - F.col("_half")).hint("merge"), ["_half", "key"])
 
     def score(rows: pd.DataFrame, ngrams: pd.DataFrame) -> pd.DataFrame:
-        return _scored(rows.drop(columns="_block"), _sorted_model(ngrams))
+        return _scored(rows.drop(columns="_block"), dict.fromkeys(rows["_half"].unique(), _sorted_model(ngrams)))
 
     return dealt.groupBy(*keys).cogroup(met.groupBy(*keys)).applyInPandas(score, schema)
 
@@ -209,12 +222,11 @@ def _score_in_blocks(docs: DataFrame, model: DataFrame, schema: T.StructType) ->
 def _score_in_place(docs: DataFrame, model: DataFrame, schema: T.StructType) -> DataFrame:
     """Scores of ``docs`` by a small model that every task holds."""
     rows = model.toArrow().to_pandas()
-    models = [_sorted_model(rows[rows["_half"] == 1 - half]) for half in (0, 1)]
+    models = {half: _sorted_model(rows[rows["_half"] == 1 - half]) for half in (0, 1)}
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for half, part in batch.groupby("_half"):
-                yield _scored(part, models[half])
+        # Unlike a loop, this lets go of a batch before the next one is read.
+        return map(lambda batch: _scored(batch, models), batches)
 
     return docs.mapInPandas(score, schema)
 
