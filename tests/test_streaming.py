@@ -15,7 +15,7 @@ from tests.conftest import rows_of
 from tidemark.contracts import WIDE_CATALOG
 from tidemark.operators.quality import profile_by_column
 from tidemark.sources.locations import Location
-from tidemark.streaming.ratings import current_profile, land_stream, profile_stream
+from tidemark.streaming.ratings import current_profile, land_stream, profile_stream, state_store_settings, stream_settings
 
 RATINGS = WIDE_CATALOG["ratings"]
 # The declared schema marks every column non-nullable; data as it arrives is nullable.
@@ -176,3 +176,8 @@ def test_profiles_started_at_once_keep_their_own_state_partitions(spark, area):
         for query in ("totals", "key_counts"):
             assert _recorded_partitions(state.path("checkpoints", query)) == str(partitions)
         assert rows_of(current_profile(spark, "ratings", RATINGS.key, RATINGS.required, state)) == whole
+
+
+def test_state_is_written_without_looking_up_each_key_once_more(spark):
+    with stream_settings(spark, state_store_settings(None)):
+        assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows") == "false"

@@ -95,6 +95,8 @@ def state_store_settings(partitions: int | None) -> dict[str, str]:
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
         # Commit only each batch's changes to the checkpoint, not a full snapshot per batch.
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting the keys in the store costs one more lookup for each key that is written.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
     if partitions:
         settings["spark.sql.shuffle.partitions"] = str(partitions)
