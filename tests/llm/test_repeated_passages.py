@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pandas as pd
 import pytest
 
-from tidemark.llm.repeated_passages import repeated_passages
+from tidemark.llm.repeated_passages import _mark, repeated_passages
 
 
 def _expected(rows, window):
@@ -50,3 +52,15 @@ def test_matches_all_windows_of_written_documents(written_documents):
 
 def test_empty_table(documents):
     assert repeated_passages(documents([])).count() == 0
+
+
+def test_marking_holds_the_words_of_one_text_at_a_time():
+    rng = random.Random(8)
+    texts = [" ".join(f"{rng.randrange(10**6)}" for _ in range(300)) for _ in range(500)]
+    batch = pd.DataFrame({"_key1": range(500), "_text": texts})
+    tracemalloc.start()
+    marked = next(_mark(iter([batch]), 35))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert marked["n_words"].tolist() == [300] * 500
+    assert peak < 2 * sum(map(len, texts))

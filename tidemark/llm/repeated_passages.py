@@ -83,27 +83,25 @@ def _joined(words: list[bytes]) -> str:
 
 def _mark(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        texts = [_Text(t, window) for t in batch.pop("_text")]
-        yield batch.assign(
-            n_words=[len(t.words) for t in texts],
-            _whole=[_joined(t.words) for t in texts],
-            _at=[t.marked.astype(np.int32) for t in texts],
-            _kmer=[t.marks for t in texts],
-        )
+        rows = []
+        for text in batch.pop("_text"):
+            # The words of a text take many times its size, so only one text's are held.
+            t = _Text(text, window)
+            rows.append((len(t.words), _joined(t.words), t.marked.astype(np.int32), t.marks))
+        n_words, whole, at, kmers = zip(*rows, strict=True) if rows else ((), (), (), ())
+        yield batch.assign(n_words=n_words, _whole=whole, _at=at, _kmer=kmers)
 
 
 def _settle(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataFrame]:
     """For documents with repeated k-mers: windows that are settled, and those still to be compared."""
     for batch in batches:
         rows = []
-        for text, nodes in zip(batch.pop("_text"), batch.pop("_nodes"), strict=True):
+        for text, *nodes in zip(*[batch.pop(c) for c in ("_text", "at", "one_before", "one_after")], strict=True):
             t = _Text(text, window)
-            at = np.array([n["at"] for n in nodes], np.int64)
-            index = np.searchsorted(t.marked, at)
+            index = np.searchsorted(t.marked, nodes[0])
             repeated, one_before, one_after = np.zeros((3, len(t.marked)), bool)
             repeated[index] = True
-            one_before[index] = [n["one_before"] for n in nodes]
-            one_after[index] = [n["one_after"] for n in nodes]
+            one_before[index], one_after[index] = nodes[1:]
             # How far the unbranched path through each marked k-mer reaches on both sides.
             ends, starts, every = np.flatnonzero(~one_after), np.flatnonzero(~one_before), np.arange(len(t.marked))
             reach_end = t.marked[ends[np.searchsorted(ends, every)]] + t.k
@@ -200,7 +198,7 @@ def repeated_passages(docs: DataFrame, window: int = 35, id_column: str = "doc_i
     )
     # Tables that are written before a join are shuffled afresh, so Spark can split the task of a very common passage.
     nodes = steps.select(*_KEY, "kmer", "at").join(written(repeated, "repeated-kmers"), "kmer")
-    nodes = nodes.groupBy(*_KEY).agg(F.collect_list(F.struct("at", "one_before", "one_after")).alias("_nodes"))
+    nodes = nodes.groupBy(*_KEY).agg(F.collect_list(F.struct("at", "one_before", "one_after")).alias("_nodes")).select(*_KEY, *[f"_nodes.{c}" for c in ("at", "one_before", "one_after")])
     windows = written(
         texts.drop("_id").join(nodes, _KEY).mapInPandas(
             lambda b: _settle(b, window), f"{keys}, _settled array<int>, _asked array<int>, _hash1 array<long>, _hash2 array<long>"
