@@ -116,3 +116,33 @@ def test_scoring_holds_few_numbers_for_each_character():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 80 * len(text)
+
+
+def test_scoring_holds_little_more_than_a_long_text():
+    model = np.zeros(1, np.uint64), np.full(2, 0.5, np.float32), np.full(2, 0.5, np.float32)
+    peaks = []
+    for size in (1 << 20, 1 << 22):
+        text = pd.Series(["".join(random.Random(5).choices("abcdefgh ", k=size))])
+        tracemalloc.start()
+        text_bits(text, model)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] - peaks[0] < 2 * (3 << 20)
+
+
+def test_parts_of_long_texts_count_and_score_as_one(monkeypatch):
+    texts = pd.Series([*ODD, "".join(random.Random(6).choices("abc 水🙂", k=500))])
+
+    def counts_and_bits():
+        counts = pd.concat(quality._count_ngrams(iter([pd.DataFrame({"_half": 0, "_text": texts})]))).groupby("gram")["n"].sum()
+        known = np.unique(np.concatenate(quality._keys(quality._characters(texts))))
+        shares = np.append(np.random.default_rng(7).random(len(known), np.float32), 0)
+        return counts.to_dict(), text_bits(texts, (known, shares, 1 - shares))
+
+    counts, bits = counts_and_bits()
+    for size in (1, 3, 100):
+        monkeypatch.setattr(quality, "_AT_ONCE", size)
+        monkeypatch.setattr(quality, "_COUNTED_AT_ONCE", size)
+        in_parts = counts_and_bits()
+        assert in_parts[0] == counts
+        assert np.allclose(in_parts[1], bits)

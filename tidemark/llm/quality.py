@@ -21,6 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,18 +38,20 @@ KEPT_SHARE = 0.99
 # Characters' worth of the language's usual perplexity added to each document, so that a few odd
 # characters do not decide over a short text.
 _PRIOR_CHARACTERS = 80
-# Characters whose n-grams are told apart at once, and those of a block of documents.
-_AT_ONCE = 1 << 20
+# Characters whose n-grams are scored or counted at once, and those of a block of documents.
+_AT_ONCE = 1 << 18
+_COUNTED_AT_ONCE = 1 << 20
 _BLOCK_CHARACTERS = 1 << 24
+# Documents whose texts are Python strings at once while a task scores them.
+_TEXTS_AT_ONCE = 1000
 _CODE_POINTS = 0x110000
 _FACTOR = 0x9E3779B97F4A7C15
 _MODEL = "_half int, key long, share float, rest float"
 
 
 def _characters(texts: list[str]) -> np.ndarray:
-    """Code points of all texts, each after ``ORDER`` - 1 line ends, which stand for its beginning."""
-    start = "\n" * (ORDER - 1)
-    codes = np.frombuffer("".join(start + text for text in texts).encode("utf-32-le", "replace"), np.uint32)
+    """Code points of all texts."""
+    codes = np.frombuffer("".join(texts).encode("utf-32-le", "replace"), np.uint32)
     # Numpy drops zeros at the end of a string.
     return np.maximum(codes, 1)
 
@@ -77,24 +80,42 @@ def _keys_at(characters: np.ndarray, places: np.ndarray, length: int) -> np.ndar
     return keys
 
 
-def _pieces(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Code points of neighbouring texts, the places that are text, and the texts' lengths."""
+def _parts(texts: pd.Series, size: int) -> Iterator[tuple[int, str]]:
+    """Each text's number with the text, or with one part of a long text after another.
+
+    Before each part stand the ``ORDER`` - 1 characters that it follows; line ends stand for the beginning of a text.
+    """
+    for i, text in enumerate(texts):
+        begun = "\n" * (ORDER - 1) + text
+        for start in range(0, max(len(text), 1), size):
+            yield i, begun[start : start + size + ORDER - 1]
+
+
+def _pieces(texts: pd.Series, at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Code points of neighbouring texts, the places that are text, and the number of the text at each place."""
+
+    def piece() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        numbers, parts = zip(*waiting, strict=True)
+        lengths = np.array([len(part) - ORDER + 1 for part in parts])
+        places = np.arange(lengths.sum()) + np.repeat(np.arange(1, len(parts) + 1) * (ORDER - 1), lengths)
+        return _characters(parts), places, np.repeat(numbers, lengths)
+
     waiting, size = [], 0
-    for i, text in enumerate(texts, 1):
-        waiting.append(text)
-        size += len(text)
-        if size > _AT_ONCE or i == len(texts):
-            lengths = np.array([len(text) for text in waiting])
-            places = np.arange(size) + np.repeat(np.arange(1, len(waiting) + 1) * (ORDER - 1), lengths)
-            yield _characters(waiting), places, lengths
+    for part in _parts(texts, at_once):
+        if waiting and size + len(part[1]) > at_once:
+            yield piece()
             waiting, size = [], 0
+        waiting.append(part)
+        size += len(part[1])
+    if waiting:
+        yield piece()
 
 
 def _count_ngrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """How often each n-gram occurs in a batch of texts, by half."""
     for batch in batches:
         for half, rows in batch.groupby("_half"):
-            for characters, places, _ in _pieces(rows["_text"]):
+            for characters, places, _ in _pieces(rows["_text"], _COUNTED_AT_ONCE):
                 _, first, n = np.unique(_keys_at(characters, places, ORDER), return_index=True, return_counts=True)
                 grams = characters[places[first][:, None] + np.arange(1 - ORDER, 1)].view(f"<U{ORDER}")[:, 0]
                 yield pd.DataFrame({"_half": half, "gram": grams.astype(object), "n": n})
@@ -173,16 +194,16 @@ def _found(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 def text_bits(texts: pd.Series, model: Model) -> np.ndarray:
     """Bits of information in each text."""
     known, share, rest = model
-    sums = [np.zeros(0)]
-    for characters, places, lengths in _pieces(texts):
+    bits = np.zeros(len(texts))
+    for characters, places, numbers in _pieces(texts, _AT_ONCE):
         _, first, which = np.unique(_keys_at(characters, places, ORDER), return_index=True, return_inverse=True)
         at = places[first]
         likely = np.full(len(at), 1 / _CODE_POINTS)
         for length in range(1, ORDER + 1):
             seen, context = _keys_at(characters, at, length), _keys_at(characters, at - 1, length - 1)
             likely = share[_found(known, seen)] + rest[_found(known, context)] * likely
-        sums.append(np.bincount(np.repeat(np.arange(len(lengths)), lengths), -np.log2(likely)[which], len(lengths)))
-    return np.concatenate(sums)
+        bits += np.bincount(numbers, -np.log2(likely)[which], len(texts))
+    return bits
 
 
 def _scored(rows: pd.DataFrame, models: dict[int, Model]) -> pd.DataFrame:
@@ -194,10 +215,19 @@ def _scored(rows: pd.DataFrame, models: dict[int, Model]) -> pd.DataFrame:
     return rows.drop(columns=["_text", "_half"]).assign(_bits=bits, _size=texts.str.len().astype("int64"))
 
 
+def _scored_batch(batch: pa.RecordBatch, models: dict[int, Model]) -> pa.RecordBatch:
+    """The same for a batch of rows, of which only a few at a time become Python strings."""
+    texts = batch.select(["_half", "_text"])
+    parts = [_scored(texts.slice(i, _TEXTS_AT_ONCE).to_pandas(), models) for i in range(0, len(texts), _TEXTS_AT_ONCE)]
+    scores = [pa.array(np.concatenate([part[c] for part in parts])) for c in ("_bits", "_size")]
+    others = [c for c in batch.schema.names if c not in texts.schema.names]
+    return pa.RecordBatch.from_arrays([*map(batch.column, others), *scores], [*others, "_bits", "_size"])
+
+
 def _wanted(rows: pd.DataFrame) -> pd.DataFrame:
     """Fingerprints of all n-grams in a block of documents."""
     keys = [np.zeros(1, np.uint64)]
-    for characters, _, _ in _pieces(rows["_text"]):
+    for characters, _, _ in _pieces(rows["_text"], _COUNTED_AT_ONCE):
         keys = [np.unique(np.concatenate([*keys, *map(np.unique, _keys(characters))]))]
     return pd.DataFrame({"_half": rows["_half"].iloc[0], "_block": rows["_block"].iloc[0], "key": keys[0].view(np.int64)})
 
@@ -224,11 +254,11 @@ def _score_in_place(docs: DataFrame, model: DataFrame, schema: T.StructType) ->
     rows = model.toArrow().to_pandas()
     models = {half: _sorted_model(rows[rows["_half"] == 1 - half]) for half in (0, 1)}
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Unlike a loop, this lets go of a batch before the next one is read.
-        return map(lambda batch: _scored(batch, models), batches)
+        return map(lambda batch: _scored_batch(batch, models), filter(len, batches))
 
-    return docs.mapInPandas(score, schema)
+    return docs.mapInArrow(score, schema)
 
 
 def _optional(schema: T.StructType) -> T.StructType:
